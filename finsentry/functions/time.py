@@ -29,7 +29,7 @@ def utc_date(ts: Column) -> Column:
 
 def utc_text(ts: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Format a timestamp as UTC wall-clock text."""
-    return F.date_format(F.convert_timezone(F.lit("UTC"), ts), fmt)
+    return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts), fmt)
 
 
 def parse_utc(text: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:

@@ -14,15 +14,14 @@ Five rules run over every live row, processed or not:
 A sixth rule, Large Amount (amount above 10000), joins only when asked.
 
 Skew.  One account may hold a large share of all rows, so no rule puts an
-account into one window partition.  Rapid Succession is decided from two
-aggregates: per (account, second) the earliest (date, id) row, and per
-(account, gap-sized bucket) the smallest and largest second.  A row is flagged
-when an earlier row shares its second, an earlier second falls in its bucket,
-or the previous bucket's last second lies within the gap.  A bucket holds at
-most ``gap`` distinct seconds, so the per-bucket map stays small whatever the
-data volume.  Day counts come from the same bucket table, and the pair counts
-from one partial aggregation.  Rows then meet these aggregates in two
-equi-joins, which adaptive execution can broadcast or split when a key is hot.
+account into one window partition.  Rapid Succession is decided from one
+aggregate per (account, bucket of ``gap`` seconds): the bucket's first
+(date, id) row and its last second.  Every later row of a bucket lies less than
+``gap`` whole seconds after its predecessor, and a bucket's first row is
+flagged when the previous bucket's last second is close enough; older buckets
+are always too far back.  Day counts come from the same bucket table, and the
+pair counts from one partial aggregation.  Rows then meet these aggregates in
+two equi-joins, which adaptive execution can broadcast or split when a key is hot.
 """
 
 from __future__ import annotations
@@ -84,22 +83,15 @@ def large_amount_flag(threshold: float = D.LARGE_AMOUNT) -> Column:
 
 
 def _bucket_stats(rows: DataFrame, gap: int) -> DataFrame:
-    """Per (account, bucket of ``gap`` seconds): first row of each second, second range, day count.
+    """Per (account, bucket of ``gap`` seconds): its first row, last second and the day's row count.
 
     Rows with a NULL date form the bucket NULL of their account, so that the
     day count of the NULL day reaches them through the same join.
     """
-    per_second = rows.groupBy("account_id", "_bucket", "_sec").agg(
+    per_bucket = rows.groupBy("account_id", "_bucket").agg(
         F.min(F.struct("transaction_date", "transaction_id")).alias("_first"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    per_bucket = per_second.groupBy("account_id", "_bucket").agg(
-        F.map_from_entries(
-            F.collect_list(F.when(F.col("_sec").isNotNull(), F.struct("_sec", "_first")))
-        ).alias("_firsts"),
-        F.min("_sec").alias("_min_sec"),
         F.max("_sec").alias("_max_sec"),
-        F.sum("_n").alias("_n_bucket"),
+        F.count(F.lit(1)).alias("_n_bucket"),
     )
     per_bucket = per_bucket.withColumn(
         "_day", F.floor(F.col("_bucket") * F.lit(gap) / F.lit(SECONDS_PER_DAY)).cast("long")
@@ -110,7 +102,7 @@ def _bucket_stats(rows: DataFrame, gap: int) -> DataFrame:
     )
     stats = join_null_safe(per_bucket, per_day, ["account_id", "_day"], "left")
     stats = join_null_safe(stats, previous, ["account_id", "_bucket"], "left")
-    return stats.drop("_day")
+    return stats.select("account_id", "_bucket", "_first", "_prev_max_sec", "_n_day")
 
 
 def rule_flags(
@@ -148,14 +140,13 @@ def rule_flags(
     flagged = join_null_safe(rows, stats, ["account_id", "_bucket"], "left")
     flagged = flagged.join(pairs_once, ["account_id", "payee_id"], "left")
 
-    me = F.struct("transaction_date", "transaction_id")
-    earlier_same_second = me != F.try_element_at(F.col("_firsts"), F.col("_sec"))
-    earlier_in_bucket = F.col("_min_sec") < F.col("_sec")
-    previous_bucket_close = F.col("_prev_max_sec") > F.col("_sec") - F.lit(gap_seconds)
-    rapid = F.col("transaction_date").isNotNull() & F.coalesce(
-        earlier_same_second | earlier_in_bucket | previous_bucket_close, F.lit(False)
-    )
-    rapid = F.coalesce(rapid, F.lit(False))
+    # Any earlier row of the same bucket is less than ``gap`` whole seconds back; the bucket's
+    # first row looks at the last second of the bucket before it.
+    not_first = F.struct("transaction_date", "transaction_id") != F.col("_first")
+    previous_close = F.col("_prev_max_sec") > F.col("_sec") - F.lit(gap_seconds)
+    rapid = F.when(
+        F.col("transaction_date").isNotNull(), F.coalesce(not_first | previous_close, F.lit(False))
+    ).otherwise(F.lit(False))
 
     cols = [
         F.col("transaction_id"),
