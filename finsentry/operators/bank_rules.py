@@ -105,6 +105,25 @@ def _bucket_stats(rows: DataFrame, gap: int) -> DataFrame:
     return stats.select("account_id", "_bucket", "_first", "_prev_max_sec", "_n_day")
 
 
+def _keyed_rows(ledger: DataFrame, gap_seconds: int) -> DataFrame:
+    if gap_seconds <= 0 or SECONDS_PER_DAY % gap_seconds:
+        raise ValueError("gap_seconds must be a positive divisor of 86400")
+    rows = ledger.select(
+        "transaction_id", "account_id", "amount", "transaction_date", "country", "payee_id"
+    ).withColumn("_sec", epoch_seconds(F.col("transaction_date")))
+    return rows.withColumn("_bucket", F.floor(F.col("_sec") / F.lit(gap_seconds)).cast("long"))
+
+
+def _rapid_flag(gap_seconds: int) -> Column:
+    """Any earlier row of a bucket is less than ``gap`` whole seconds back; the bucket's first row
+    looks at the last second of the bucket before it."""
+    not_first = F.struct("transaction_date", "transaction_id") != F.col("_first")
+    previous_close = F.col("_prev_max_sec") > F.col("_sec") - F.lit(gap_seconds)
+    return F.when(
+        F.col("transaction_date").isNotNull(), F.coalesce(not_first | previous_close, F.lit(False))
+    ).otherwise(F.lit(False))
+
+
 def rule_flags(
     ledger: DataFrame,
     *,
@@ -121,13 +140,7 @@ def rule_flags(
     new_payee, and large_amount when ``large_amount`` is given.
     ``gap_seconds`` must divide a day (60 does), so that a bucket never spans two days.
     """
-    if gap_seconds <= 0 or SECONDS_PER_DAY % gap_seconds:
-        raise ValueError("gap_seconds must be a positive divisor of 86400")
-    rows = ledger.select(
-        "transaction_id", "account_id", "amount", "transaction_date", "country", "payee_id"
-    ).withColumn("_sec", epoch_seconds(F.col("transaction_date")))
-    rows = rows.withColumn("_bucket", F.floor(F.col("_sec") / F.lit(gap_seconds)).cast("long"))
-
+    rows = _keyed_rows(ledger, gap_seconds)
     stats = _bucket_stats(rows, gap_seconds)
     pairs_once = (
         rows.filter(F.col("account_id").isNotNull() & F.col("payee_id").isNotNull())
@@ -140,14 +153,7 @@ def rule_flags(
     flagged = join_null_safe(rows, stats, ["account_id", "_bucket"], "left")
     flagged = flagged.join(pairs_once, ["account_id", "payee_id"], "left")
 
-    # Any earlier row of the same bucket is less than ``gap`` whole seconds back; the bucket's
-    # first row looks at the last second of the bucket before it.
-    not_first = F.struct("transaction_date", "transaction_id") != F.col("_first")
-    previous_close = F.col("_prev_max_sec") > F.col("_sec") - F.lit(gap_seconds)
-    rapid = F.when(
-        F.col("transaction_date").isNotNull(), F.coalesce(not_first | previous_close, F.lit(False))
-    ).otherwise(F.lit(False))
-
+    rapid = _rapid_flag(gap_seconds)
     cols = [
         F.col("transaction_id"),
         F.col("account_id"),
@@ -218,8 +224,9 @@ def large_amount(ledger: DataFrame, threshold: float = D.LARGE_AMOUNT) -> DataFr
 
 def rapid_succession(ledger: DataFrame, gap_seconds: int = D.RAPID_GAP_SECONDS) -> DataFrame:
     """Rows less than ``gap_seconds`` whole seconds after the account's previous row."""
-    flags = rule_flags(ledger, gap_seconds=gap_seconds)
-    return _single_rule(flags, F.col("rapid_succession"), D.RAPID_SUCCESSION)
+    rows = _keyed_rows(ledger, gap_seconds)
+    flagged = join_null_safe(rows, _bucket_stats(rows, gap_seconds), ["account_id", "_bucket"], "left")
+    return _single_rule(flagged, _rapid_flag(gap_seconds), D.RAPID_SUCCESSION)
 
 
 def payee_counts(ledger: DataFrame) -> DataFrame:

@@ -57,12 +57,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
         edges.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
     )
     mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (
-        both.filter(F.col("v") > F.col("u"))
-        .join(mins, "u")
-        .select(F.col("m").alias("lo"), F.col("v").alias("hi"))
-        .distinct()
-    )
+    # Duplicates are left for the small-star step's distinct; they change no minimum.
+    return both.filter(F.col("v") > F.col("u")).join(mins, "u").select(F.col("m").alias("lo"), F.col("v").alias("hi"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -109,8 +105,8 @@ def address_components(transfers: DataFrame, max_rounds: int = 64) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    for _ in range(max_rounds):
-        if _is_star_forest(edges):
+    for round_no in range(max_rounds):
+        if round_no > 0 and _is_star_forest(edges):
             break
         edges = _small_star(_large_star(edges)).checkpoint()
     else:
