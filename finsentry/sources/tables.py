@@ -79,3 +79,24 @@ def read_jdbc(
             .option("numPartitions", num_partitions or 8)
         )
     return reader.load()
+
+
+def conform_ledger(df: DataFrame, schema: T.StructType = schemas.LEDGER) -> tuple[DataFrame, DataFrame]:
+    """A ledger in its expected columns and types, and the ids that occur more than once.
+
+    Values that do not convert become NULL (``try_cast``).  A ledger that
+    lacks the ``processed`` column gets ``false`` (every row pending); a NULL
+    in an existing column is kept, and is not pending.
+    """
+    names = set(df.columns)
+    cols = []
+    for field in schema.fields:
+        if field.name not in names:
+            default = F.lit(False) if field.name == "processed" else F.lit(None)
+            cols.append(default.cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+    key = schema.fields[0].name
+    conformed = df.select(*cols)
+    duplicates = conformed.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    return conformed, duplicates

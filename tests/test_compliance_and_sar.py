@@ -131,3 +131,17 @@ def test_sar_batch_writes_one_file_per_report(spark):
     none = sar_plan.sar_batch(_alerts(spark, []), live, ledger(spark, []), _sar_out(empty_root)).collect()
     assert none == []
     assert not os.path.exists(f"{empty_root}/files") or os.listdir(f"{empty_root}/files") == []
+
+
+def test_conform_ledger_defaults_and_duplicates(spark):
+    from finsentry.sources.tables import conform_ledger
+
+    raw = spark.createDataFrame(
+        [("1", "5", "10.50", "x"), ("1", "5", "oops", "y"), ("2", None, "3", "z")],
+        "transaction_id string, account_id string, amount string, extra string",
+    )
+    conformed, duplicates = conform_ledger(raw)
+    rows = sorted(conformed.collect(), key=lambda r: (r["transaction_id"], str(r["amount"])))
+    assert [r["processed"] for r in rows] == [False, False, False]
+    assert rows[0]["amount"] is None or rows[1]["amount"] is None
+    assert [(r["transaction_id"], r["copies"]) for r in duplicates.collect()] == [(1, 2)]
