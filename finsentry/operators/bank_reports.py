@@ -39,7 +39,7 @@ def account_alert_profile(ledger: DataFrame) -> DataFrame:
     return flags.groupBy("account_id").agg(*aggs)
 
 
-def approx_distinct_payees(ledger: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_distinct_payees(ledger: DataFrame, relative_sd: float = 0.02) -> DataFrame:
     """Per non-NULL account: exact row count and a HyperLogLog++ estimate of distinct payees."""
     return (
         ledger.filter(F.col("account_id").isNotNull())

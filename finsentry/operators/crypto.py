@@ -208,7 +208,7 @@ def crypto_detection_counts(flags: DataFrame) -> DataFrame:
     return totals.select(F.inline(F.array(*entries)))
 
 
-def approx_counterparties(transfers: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_counterparties(transfers: DataFrame, relative_sd: float = 0.02) -> DataFrame:
     """Per non-NULL sender: exact transfer count and a HyperLogLog++ estimate of distinct receivers."""
     return (
         transfers.filter(F.col("from_address").isNotNull())
