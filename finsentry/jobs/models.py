@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from finsentry.operators import features, metrics, model, scoring
 from finsentry.plans import fraud
-from finsentry.session import _hadoop_path, fresh_dir, work_dir
+from finsentry.session import _hadoop_path, work_dir
 from finsentry.sources.tables import read_table, table_path
 
 
@@ -113,18 +113,16 @@ def predict_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out scores from the model reloaded in a new session, compared with the original's."""
-    _, fitted = trained_model(spark, data_dir)
+    target, fitted = trained_model(spark, data_dir)
     rows = fraud.test_rows(_cards(spark, data_dir))
     before = model.score(fitted, rows).select(
         "row_id", F.col("prediction").alias("_p0"), F.col("probability").alias("_q0")
     )
-    path = fresh_dir(spark, "model_roundtrip")
-    fitted.write().overwrite().save(path)
+    path = f"{target}/roundtrip"
     fitted.write().overwrite().save(path)
     other = spark.newSession()
-    reloaded = PipelineModel.load(path)
-    after = model.score(reloaded, rows.select(*rows.columns)).select("row_id", "prediction", "probability")
-    del other
+    reloaded = PipelineModel.read().session(other).load(path)
+    after = model.score(reloaded, rows).select("row_id", "prediction", "probability")
     joined = after.join(before, "row_id")
     same = (F.col("prediction") == F.col("_p0")) & (F.col("probability") == F.col("_q0"))
     return joined.select("row_id", "prediction", "probability", F.coalesce(same, F.lit(False)).alias("same"))
