@@ -74,3 +74,11 @@ def approx_distinct_payees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return bank_reports.amount_quantiles_by_type(_ledger(spark, data_dir))
+
+
+def structuring_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bank_reports.structuring_days(_ledger(spark, data_dir))
+
+
+def dormant_reactivation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bank_reports.dormant_reactivation(_ledger(spark, data_dir))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from finsentry.functions.time import utc_date
 from finsentry.operators.bank_rules import RULE_COLUMNS, rule_flags
 
 
@@ -72,3 +73,49 @@ def amount_quantiles_by_type(ledger: DataFrame, accuracy: int = 10000) -> DataFr
         )
     )
 
+
+
+def structuring_days(
+    ledger: DataFrame, threshold: float = 10000, band: float = 0.1, min_count: int = 2
+) -> DataFrame:
+    """Account-days with ``min_count`` or more amounts just under ``threshold`` that together exceed it.
+
+    "Just under" is at least ``threshold * (1 - band)`` and below ``threshold``:
+    splitting a large sum into amounts that each stay under a reporting limit
+    (structuring).  One partial aggregation per (account, UTC day).
+    """
+    amount = F.col("amount")
+    near = (amount >= F.lit(threshold * (1 - band))) & (amount < F.lit(threshold))
+    return (
+        ledger.filter(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull())
+        .withColumn("day", utc_date(F.col("transaction_date")))
+        .groupBy("account_id", "day")
+        .agg(
+            F.count(F.lit(1)).alias("n_transactions"),
+            F.count_if(near).alias("n_near_limit"),
+            F.sum(F.when(near, amount)).cast("decimal(28,2)").alias("near_limit_total"),
+        )
+        .filter((F.col("n_near_limit") >= min_count) & (F.col("near_limit_total") > F.lit(threshold)))
+    )
+
+
+def dormant_reactivation(ledger: DataFrame, silence_days: int = 30) -> DataFrame:
+    """Days on which an account transacts again after more than ``silence_days`` days without activity.
+
+    Rows are first reduced to one row per (account, UTC day); the window that
+    finds the previous active day then runs over an account's active days, at
+    most one row per calendar day, however many transactions the account has.
+    """
+    days = (
+        ledger.filter(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull())
+        .withColumn("day", utc_date(F.col("transaction_date")))
+        .groupBy("account_id", "day")
+        .agg(F.count(F.lit(1)).alias("n_transactions"), F.sum("amount").alias("total_amount"))
+    )
+    previous = F.lag("day").over(Window.partitionBy("account_id").orderBy("day"))
+    return (
+        days.withColumn("previous_day", previous)
+        .withColumn("gap_days", F.datediff(F.col("day"), F.col("previous_day")))
+        .filter(F.col("gap_days") > silence_days)
+        .select("account_id", "day", "previous_day", "gap_days", "n_transactions", "total_amount")
+    )

@@ -122,3 +122,21 @@ def test_approximations_within_bounds(spark, sf001):
         assert abs(r["approx_payees"] - e) <= 0.1 * e
     q = bank_reports.amount_quantiles_by_type(live).collect()
     assert all(r["p50"] <= r["p90"] <= r["p99"] for r in q)
+
+
+def test_structuring_and_dormancy(spark):
+    rows = [
+        (1, 1, 9500.00, "2024-01-05 09:00:00", "FR", 1),
+        (2, 1, 9100.00, "2024-01-05 15:00:00", "FR", 2),
+        (3, 1, 10000.00, "2024-01-05 16:00:00", "FR", 3),  # at the limit: not "just under"
+        (4, 2, 9999.99, "2024-01-05 09:00:00", "FR", 1),  # only one near-limit amount
+        (5, 2, 50.00, "2024-01-05 10:00:00", "FR", 1),
+        (6, 1, 10.00, "2024-02-20 10:00:00", "FR", 1),  # 46 days after the last active day
+        (7, 2, 10.00, "2024-02-04 10:00:00", "FR", 1),  # exactly 30 days: not dormant
+    ]
+    df = ledger(spark, rows)
+    got = [(r["account_id"], str(r["day"]), r["n_near_limit"], str(r["near_limit_total"]))
+           for r in bank_reports.structuring_days(df).collect()]
+    assert got == [(1, "2024-01-05", 2, "18600.00")]
+    dormant = [(r["account_id"], str(r["day"]), r["gap_days"]) for r in bank_reports.dormant_reactivation(df).collect()]
+    assert dormant == [(1, "2024-02-20", 46)]
