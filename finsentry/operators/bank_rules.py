@@ -105,11 +105,11 @@ def _bucket_stats(rows: DataFrame, gap: int) -> DataFrame:
     return stats.select("account_id", "_bucket", "_first", "_prev_max_sec", "_n_day")
 
 
-def _keyed_rows(ledger: DataFrame, gap_seconds: int) -> DataFrame:
+def _keyed_rows(ledger: DataFrame, gap_seconds: int, extra: Sequence[Column] = ()) -> DataFrame:
     if gap_seconds <= 0 or SECONDS_PER_DAY % gap_seconds:
         raise ValueError("gap_seconds must be a positive divisor of 86400")
     rows = ledger.select(
-        "transaction_id", "account_id", "amount", "transaction_date", "country", "payee_id"
+        "transaction_id", "account_id", "transaction_date", "payee_id", *extra
     ).withColumn("_sec", epoch_seconds(F.col("transaction_date")))
     return rows.withColumn("_bucket", F.floor(F.col("_sec") / F.lit(gap_seconds)).cast("long"))
 
@@ -140,7 +140,14 @@ def rule_flags(
     new_payee, and large_amount when ``large_amount`` is given.
     ``gap_seconds`` must divide a day (60 does), so that a bucket never spans two days.
     """
-    rows = _keyed_rows(ledger, gap_seconds)
+    # Row-local rules are evaluated at the scan, so only Booleans travel through the shuffles.
+    local = [
+        high_risk_country_flag(countries).alias("high_risk_country"),
+        round_amount_flag(round_multiple, exact_round).alias("round_amount"),
+    ]
+    if large_amount is not None:
+        local.append(large_amount_flag(large_amount).alias("large_amount"))
+    rows = _keyed_rows(ledger, gap_seconds, extra=local)
     stats = _bucket_stats(rows, gap_seconds)
     pairs_once = (
         rows.filter(F.col("account_id").isNotNull() & F.col("payee_id").isNotNull())
@@ -153,18 +160,17 @@ def rule_flags(
     flagged = join_null_safe(rows, stats, ["account_id", "_bucket"], "left")
     flagged = flagged.join(pairs_once, ["account_id", "payee_id"], "left")
 
-    rapid = _rapid_flag(gap_seconds)
     cols = [
         F.col("transaction_id"),
         F.col("account_id"),
-        high_risk_country_flag(countries).alias("high_risk_country"),
-        rapid.alias("rapid_succession"),
-        round_amount_flag(round_multiple, exact_round).alias("round_amount"),
+        F.col("high_risk_country"),
+        _rapid_flag(gap_seconds).alias("rapid_succession"),
+        F.col("round_amount"),
         F.coalesce(F.col("_n_day") > F.lit(daily_limit), F.lit(False)).alias("high_frequency"),
         F.coalesce(F.col("_new_payee"), F.lit(False)).alias("new_payee"),
     ]
     if large_amount is not None:
-        cols.append(large_amount_flag(large_amount).alias("large_amount"))
+        cols.append(F.col("large_amount"))
     return flagged.select(*cols)
 
 

@@ -125,8 +125,14 @@ def detector_flags(
     """
     if components is None:
         components = address_components(transfers)
-    base = transfers.select("transaction_id", "from_address", "to_address", "value_usd", "transaction_date")
-    flagged = base.withColumn("high_value", high_value_flag(high_value))
+    # The row-local detector is evaluated at the scan; only its Boolean travels through the joins.
+    flagged = transfers.select(
+        "transaction_id",
+        "from_address",
+        "to_address",
+        "transaction_date",
+        high_value_flag(high_value).alias("high_value"),
+    )
     flagged = _watch_flags(flagged, watched_addresses(watchlist))
     flagged = _frequent_flags(flagged, gap_minutes)
     flagged = _complex_flags(flagged, components, size_limit)
