@@ -88,3 +88,7 @@ def approx_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_crypto_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return crypto.dedupe_crypto_alerts(read_table(spark, data_dir, "crypto_alerts"))
+
+
+def crypto_fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.crypto_fan_in(_transfers(spark, data_dir))

@@ -119,3 +119,34 @@ def watchlist_exposure(transfers: DataFrame, watchlist: DataFrame) -> DataFrame:
             "last_at",
         )
     )
+
+
+def crypto_fan_in(transfers: DataFrame, min_senders: int = 5) -> DataFrame:
+    """Receiving addresses paid by at least ``min_senders`` distinct senders, with volume and period.
+
+    The mirror of fan-out: many sources paying one address is the shape of
+    collection and mixing.  Exact distinct counts from two aggregations, first
+    per (receiver, sender) and then per receiver, so a receiver with very many
+    senders is combined map-side instead of gathered in one task.
+    """
+    per_sender = (
+        transfers.filter(F.col("to_address").isNotNull() & F.col("from_address").isNotNull())
+        .groupBy("to_address", "from_address")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum("value_usd").alias("_v"),
+            F.min("transaction_date").alias("_first"),
+            F.max("transaction_date").alias("_last"),
+        )
+    )
+    return (
+        per_sender.groupBy("to_address")
+        .agg(
+            F.count(F.lit(1)).alias("senders"),
+            F.sum("_n").alias("transfers"),
+            F.sum("_v").cast("decimal(28,8)").alias("total_value_usd"),
+            F.min("_first").alias("first_at"),
+            F.max("_last").alias("last_at"),
+        )
+        .filter(F.col("senders") >= min_senders)
+    )
