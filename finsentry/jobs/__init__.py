@@ -5,7 +5,7 @@ from importlib import resources as _resources
 
 
 def expected_sql(name: str) -> str:
-    """Reference SQL (DuckDB dialect) stating what the job ``name`` returns over the same tables.
+    """Expected result as SQL (DuckDB dialect) stating what the job ``name`` returns over the same tables.
 
     The statements read views named like the tables and serve as tests of the
     Spark jobs; they are not used to run anything.
@@ -14,6 +14,6 @@ def expected_sql(name: str) -> str:
 
 
 def jobs_with_sql() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+    """Names of the jobs whose expected result is given as SQL."""
     folder = _resources.files(__package__) / "sql"
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
