@@ -40,18 +40,33 @@ def account_alert_profile(ledger: DataFrame) -> DataFrame:
     return flags.groupBy("account_id").agg(*aggs)
 
 
-def approx_distinct_payees(ledger: DataFrame, relative_sd: float = 0.02) -> DataFrame:
-    """Per non-NULL account: exact row count and a HyperLogLog++ estimate of distinct payees."""
-    return (
-        ledger.filter(F.col("account_id").isNotNull())
-        .groupBy("account_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_transactions"),
-            F.approx_count_distinct("payee_id", relative_sd).cast("double").alias("approx_payees"),
+def distinct_per_key(df: DataFrame, key: str, value: str, count_name: str, distinct_name: str,
+                     exact: bool = True, relative_sd: float = 0.02) -> DataFrame:
+    """Per non-NULL ``key``: row count and the number of distinct non-NULL ``value``.
+
+    ``exact`` counts with two partial aggregations, (key, value) then key,
+    which combine map-side and whose shuffle carries one row per distinct pair
+    and partition; for many keys with few values each this moves less data
+    than fixed-size HyperLogLog++ buffers and has no estimation error.  With
+    ``exact=False`` a HyperLogLog++ sketch of ``relative_sd`` is used instead.
+    """
+    rows = df.filter(F.col(key).isNotNull())
+    if not exact:
+        return rows.groupBy(key).agg(
+            F.count(F.lit(1)).alias(count_name),
+            F.approx_count_distinct(value, relative_sd).cast("double").alias(distinct_name),
         )
+    pairs = rows.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy(key).agg(
+        F.sum("_n").alias(count_name), F.count(value).cast("double").alias(distinct_name)
     )
 
 
+def approx_distinct_payees(ledger: DataFrame, exact: bool = True, relative_sd: float = 0.02) -> DataFrame:
+    """Per non-NULL account: row count and the number of distinct non-NULL payees."""
+    return distinct_per_key(ledger, "account_id", "payee_id", "n_transactions", "approx_payees", exact, relative_sd)
+
+
 def amount_quantiles_by_type(ledger: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per transaction type: amount count and approximate 50th, 90th and 99th percentiles.
 

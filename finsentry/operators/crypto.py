@@ -214,16 +214,11 @@ def crypto_detection_counts(flags: DataFrame) -> DataFrame:
     return totals.select(F.inline(F.array(*entries)))
 
 
-def approx_counterparties(transfers: DataFrame, relative_sd: float = 0.02) -> DataFrame:
-    """Per non-NULL sender: exact transfer count and a HyperLogLog++ estimate of distinct receivers."""
-    return (
-        transfers.filter(F.col("from_address").isNotNull())
-        .groupBy("from_address")
-        .agg(
-            F.count(F.lit(1)).alias("transfers"),
-            F.approx_count_distinct("to_address", relative_sd).cast("double").alias("approx_receivers"),
-        )
-    )
+def approx_counterparties(transfers: DataFrame, exact: bool = True, relative_sd: float = 0.02) -> DataFrame:
+    """Per non-NULL sender: transfer count and the number of distinct non-NULL receivers."""
+    from finsentry.operators.bank_reports import distinct_per_key
+
+    return distinct_per_key(transfers, "from_address", "to_address", "transfers", "approx_receivers", exact, relative_sd)
 
 
 def dedupe_crypto_alerts(alerts: DataFrame) -> DataFrame:
