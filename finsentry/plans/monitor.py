@@ -55,9 +55,14 @@ def cycle_key(as_of: _dt.datetime) -> str:
     return as_of.strftime("%Y%m%dT%H%M%S")
 
 
-def _mark_processed(ledger: DataFrame, batch: F.Column) -> DataFrame:
-    """The ledger with processed = true on the batch rows; other rows unchanged."""
-    return ledger.withColumn("processed", F.when(batch, F.lit(True)).otherwise(F.col("processed")))
+def mark_processed(ledger: DataFrame) -> DataFrame:
+    """The next ledger snapshot: processed = true on every pending row, flagged or not.
+
+    The batch is the rows with processed = false in the same snapshot, so this
+    is a projection, with no join against the batch ids.
+    """
+    pending = F.col("processed") == F.lit(False)
+    return ledger.withColumn("processed", F.when(pending, F.lit(True)).otherwise(F.col("processed")))
 
 
 def _new_only(found: DataFrame, stored: DataFrame) -> DataFrame:
@@ -68,6 +73,37 @@ def _new_only(found: DataFrame, stored: DataFrame) -> DataFrame:
     return found.join(known, ["transaction_id", "alert_type"], "left_anti")
 
 
+def append_alerts(
+    found: DataFrame,
+    stored: DataFrame,
+    alerts_dir: str,
+    key: str,
+    ledger_name: str,
+    as_of: _dt.datetime,
+    schema: T.StructType,
+) -> DataFrame:
+    """Append the alerts of ``found`` that are not yet stored, as batch ``key``; returns them as written.
+
+    Stored alerts are ``stored`` plus every other batch of ``alerts_dir``, so
+    writing the same batch again (a retry) reproduces it instead of adding
+    copies.  ``alert_id`` is the SHA-256 of '<ledger_name>:<transaction_id>:<alert_type>'
+    and ``alert_date`` is ``as_of``; further columns of ``schema`` are taken from ``found``.
+    """
+    spark = found.sparkSession
+    earlier = read_batches(spark, alerts_dir, schema, exclude=key)
+    known = stored.select("transaction_id", "alert_type").unionByName(earlier.select("transaction_id", "alert_type"))
+    extra = [f.name for f in schema.fields if f.name not in ("alert_id", "transaction_id", "alert_type", "alert_date")]
+    new = _new_only(found, known).select(
+        alert_id(ledger_name, F.col("transaction_id"), F.col("alert_type")).alias("alert_id"),
+        "transaction_id",
+        "alert_type",
+        ts_literal(as_of).alias("alert_date"),
+        *extra,
+    )
+    write_batch(new, alerts_dir, key)
+    return spark.read.schema(schema).parquet(batch_path(alerts_dir, key))
+
+
 def monitor_cycle(
     ledger: DataFrame,
     stored_alerts: DataFrame,
@@ -84,19 +120,9 @@ def monitor_cycle(
         return spark.createDataFrame([], BANK_ALERTS)
     write_batch(bank_rules.validate_transactions(pending), out.issues_dir, key)
     found = bank_rules.generate_alerts(ledger, **rule_options)
-    earlier = read_batches(spark, out.alerts_dir, BANK_ALERTS, exclude=key)
-    stored = stored_alerts.select("transaction_id", "alert_type").unionByName(
-        earlier.select("transaction_id", "alert_type")
-    )
-    new = _new_only(found, stored).select(
-        alert_id("bank", F.col("transaction_id"), F.col("alert_type")).alias("alert_id"),
-        "transaction_id",
-        "alert_type",
-        ts_literal(as_of).alias("alert_date"),
-    )
-    write_batch(new, out.alerts_dir, key)
-    publish_snapshot(_mark_processed(ledger, F.col("processed") == F.lit(False)), out.ledger_dir)
-    return spark.read.schema(BANK_ALERTS).parquet(batch_path(out.alerts_dir, key))
+    new = append_alerts(found, stored_alerts, out.alerts_dir, key, "bank", as_of, BANK_ALERTS)
+    publish_snapshot(mark_processed(ledger), out.ledger_dir)
+    return new
 
 
 def crypto_analysis_cycle(
@@ -121,17 +147,6 @@ def crypto_analysis_cycle(
     components = graph.address_components(batch)
     flags = crypto.detector_flags(batch, watchlist, components=components)
     scored = crypto.crypto_risk_score(crypto.crypto_flagged(flags))
-    earlier = read_batches(spark, out.alerts_dir, CRYPTO_ALERTS, exclude=key)
-    stored = stored_alerts.select("transaction_id", "alert_type").unionByName(
-        earlier.select("transaction_id", "alert_type")
-    )
-    new = _new_only(scored, stored).select(
-        alert_id("crypto", F.col("transaction_id"), F.col("alert_type")).alias("alert_id"),
-        "transaction_id",
-        "alert_type",
-        ts_literal(as_of).alias("alert_date"),
-        "risk_score",
-    )
-    write_batch(new, out.alerts_dir, key)
-    publish_snapshot(_mark_processed(transfers, F.col("processed") == F.lit(False)), out.ledger_dir)
-    return spark.read.schema(CRYPTO_ALERTS).parquet(batch_path(out.alerts_dir, key))
+    new = append_alerts(scored, stored_alerts, out.alerts_dir, key, "crypto", as_of, CRYPTO_ALERTS)
+    publish_snapshot(mark_processed(transfers), out.ledger_dir)
+    return new

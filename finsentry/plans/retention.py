@@ -42,3 +42,7 @@ def move_to_archive(
     write_batch(live.filter(older), archive_dir, key)
     publish_snapshot(live.filter(~older), live_dir)
     return live.sparkSession.read.schema(live.schema).parquet(batch_path(archive_dir, key))
+
+
+# The name the monitoring loops use for this step.
+archive_transactions = move_to_archive

@@ -27,6 +27,12 @@ class SarOutput:
     status_dir: str
 
 
+def write_sar_documents(documents: DataFrame, files_dir: str, status_dir: str) -> DataFrame:
+    """Write one file per report from the executors and store each file's status; returns the statuses."""
+    write_files(documents, files_dir).write.mode("overwrite").parquet(status_dir)
+    return documents.sparkSession.read.parquet(status_dir)
+
+
 def sar_batch(
     alerts: DataFrame,
     live: DataFrame,
@@ -43,5 +49,5 @@ def sar_batch(
     docs = sar.render_sar(alerts, live, archive, template)
     docs.write.mode("overwrite").parquet(out.documents_dir)
     written = spark.read.parquet(out.documents_dir)
-    write_files(written, out.files_dir).write.mode("overwrite").parquet(out.status_dir)
+    write_sar_documents(written, out.files_dir, out.status_dir)
     return written
