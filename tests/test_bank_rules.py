@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from finsentry.operators import bank_reports, bank_rules
@@ -140,3 +142,70 @@ def test_structuring_and_dormancy(spark):
     assert got == [(1, "2024-01-05", 2, "18600.00")]
     dormant = [(r["account_id"], str(r["day"]), r["gap_days"]) for r in bank_reports.dormant_reactivation(df).collect()]
     assert dormant == [(1, "2024-02-20", 46)]
+
+
+def _brute_force(rows, limit):
+    """Rule hits computed row by row in Python (rows: id, account, amount, time, country, payee)."""
+    import datetime as dt
+    import math
+    from collections import Counter
+
+    def when(text):
+        return None if text is None else dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S.%f")
+
+    hits = set()
+    parsed = [(r[0], r[1], r[2], when(r[3]), r[4], r[5]) for r in rows]
+    for tid, _, amount, _, country, _ in parsed:
+        if country in ("Iran", "Syria"):
+            hits.add((tid, "High-Risk Country"))
+        if amount is not None and int(amount) % 1000 == 0:
+            hits.add((tid, "Round Amount"))
+    by_account = {}
+    for r in parsed:
+        by_account.setdefault(r[1], []).append(r)
+    for group in by_account.values():
+        group.sort(key=lambda r: (r[3] is not None, r[3] or dt.datetime.min, r[0]))
+        for prev, cur in zip(group, group[1:]):
+            if prev[3] is not None and cur[3] is not None:
+                utc = dt.timezone.utc
+                gap = math.floor(cur[3].replace(tzinfo=utc).timestamp()) - math.floor(prev[3].replace(tzinfo=utc).timestamp())
+                if gap < 60:
+                    hits.add((cur[0], "Rapid Succession"))
+    days = Counter((r[1], None if r[3] is None else r[3].date()) for r in parsed)
+    pairs_seen = Counter((r[1], r[5]) for r in parsed if r[1] is not None and r[5] is not None)
+    for tid, acct, _, ts, _, payee in parsed:
+        if days[(acct, None if ts is None else ts.date())] > limit:
+            hits.add((tid, "High Frequency"))
+        if acct is not None and payee is not None and pairs_seen[(acct, payee)] == 1:
+            hits.add((tid, "New Payee"))
+    return sorted(hits)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from([1, 2, None]),
+            st.one_of(st.none(), st.sampled_from([0.99, 999.99, 1000.5, 2000.0, -3000.0, 12.5])),
+            st.one_of(st.none(), st.integers(0, 2 * 86400 * 1000)),
+            st.sampled_from(["Iran", "iran", "Syria", "France", None]),
+            st.one_of(st.none(), st.integers(1, 4)),
+        ),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_rules_match_brute_force(spark, raw):
+    import datetime as dt
+
+    start = dt.datetime(2024, 1, 1, 23, 58, 0)
+    rows = []
+    for i, (acct, amount, millis, country, payee) in enumerate(raw):
+        # Times cluster around a midnight and minute edges, with millisecond fractions and exact ties.
+        when = None if millis is None else (start + dt.timedelta(milliseconds=millis % 240_000)).strftime("%Y-%m-%d %H:%M:%S.%f")
+        rows.append((i, acct, amount, when, country, payee))
+    df = ledger(spark, rows)
+    got = pairs(
+        bank_rules.generate_alerts(df, countries=("Iran", "Syria"), daily_limit=2), "transaction_id", "alert_type"
+    )
+    assert got == _brute_force(rows, 2)
