@@ -130,3 +130,34 @@ def test_cluster_views(spark):
     assert exposure["X"]["transfers_out"] == 1 and exposure["X"]["transfers_in"] == 2
     assert exposure["X"]["counterparties"] == 1
     assert exposure["nowhere"]["transfers_in"] == 0 and exposure["nowhere"]["first_at"] is None
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["S", "T", None]), st.one_of(st.none(), st.integers(0, 3_600_000_000))),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_frequent_matches_brute_force(spark, raw):
+    import datetime as dt
+
+    start = dt.datetime(2024, 1, 1, 9, 50, 0)
+    rows = []
+    for i, (sender, micros) in enumerate(raw):
+        when = None if micros is None else (start + dt.timedelta(microseconds=micros % 1_800_000_000)).strftime("%Y-%m-%d %H:%M:%S.%f")
+        rows.append((f"t{i:03d}", sender, "R", 1, when))
+    got = pairs(crypto.crypto_frequent(transfers(spark, rows)), "transaction_id")
+    expected = set()
+    by_sender = {}
+    for tid, sender, _, _, when in rows:
+        if sender is not None and when is not None:
+            by_sender.setdefault(sender, []).append((when, tid))
+    for group in by_sender.values():
+        group.sort()
+        for (w0, _), (w1, t1) in zip(group, group[1:]):
+            gap = dt.datetime.strptime(w1, "%Y-%m-%d %H:%M:%S.%f") - dt.datetime.strptime(w0, "%Y-%m-%d %H:%M:%S.%f")
+            if gap < dt.timedelta(minutes=10):
+                expected.add(t1)
+    assert got == sorted((t,) for t in expected)
