@@ -31,11 +31,12 @@ DEFAULT_RULES = (
     ("mean_word_chars", 2, 20),
     ("symbols_per_word", None, 0.1),
     ("stop_word_share", 0.05, None),
-    ("repeated_line_share", None, 0.3),
+    ("repeated_line_share", None, 0.5),
     ("repeated_word_share", None, 0.2),
 )
 
 _WINDOW = 5
+_ENOUGH_FOR_STOP_WORDS = 25  # a shorter text may well have none, so its share is null
 
 
 def _share(part: Column, whole: Column) -> Column:
@@ -100,7 +101,7 @@ def measure_texts(docs: DataFrame, text_col: str = "text", stop_words: Iterable[
         "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words",
         _share(F.col("word_chars"), F.col("n_words")).alias("mean_word_chars"),
         _share(F.col("n_symbols"), F.col("n_words")).alias("symbols_per_word"),
-        _share(F.col("n_stop_words"), F.col("n_words")).alias("stop_word_share"),
+        F.when(F.col("n_words") >= _ENOUGH_FOR_STOP_WORDS, F.col("n_stop_words") / F.col("n_words")).alias("stop_word_share"),
         _share(F.col("n_dup_lines"), F.col("n_lines")).alias("repeated_line_share"),
         _share(F.col("n_repeat_words"), F.col("n_words")).alias("repeated_word_share"),
     )
@@ -108,14 +109,14 @@ def measure_texts(docs: DataFrame, text_col: str = "text", stop_words: Iterable[
 
 
 def passes(rules: Iterable[tuple[str, float | None, float | None]], measures: str = "measures") -> Column:
-    """The rule table as one Boolean expression over a struct of measures."""
+    """The rule table as one Boolean expression over a struct of measures; a null measure passes."""
     verdict = F.lit(True)
     for name, least, most in rules:
         value = F.col(f"{measures}.{name}")
         if least is not None:
-            verdict = verdict & (value >= least)
+            verdict = verdict & F.coalesce(value >= least, F.lit(True))
         if most is not None:
-            verdict = verdict & (value <= most)
+            verdict = verdict & F.coalesce(value <= most, F.lit(True))
     return verdict
 
 
