@@ -253,3 +253,10 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     return signed.select("doc_id", F.col("n").alias("n_shingles"), "set_key").join(classes, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stay: of each component the document with the smallest id, with its columns unchanged."""
+    found = near_duplicate_components(docs)
+    kept = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept_id")).distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")

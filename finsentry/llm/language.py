@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 SAMPLE_DOCUMENTS = 400  # labelled documents that one dictionary is made of, at most
 SAMPLE_CHARACTERS = 300  # from the start of each
-CHUNK_BYTES = 1024
+CHUNK_BYTES = 4096
 UNKNOWN = "und"
-_LEVEL = 3
+_LEVEL = 6
 
 
 def held_out(doc_id: Column) -> Column:
@@ -38,7 +38,7 @@ def learn_dictionaries(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, chara
     samples: dict[str, list[str]] = {}
     for row in picked.withColumn("rank", rank).filter(F.col("rank") <= documents).orderBy("lang", "rank").collect():
         samples.setdefault(row["lang"], []).append(row["sample"])
-    return {lang: "\n".join(texts).encode("utf-8", "replace") for lang, texts in samples.items()}
+    return {lang: "\n".join(texts).lower().encode("utf-8", "replace") for lang, texts in samples.items()}
 
 
 class Compressors:
@@ -49,14 +49,16 @@ class Compressors:
         self._each = []
         for lang in self.languages:
             data = zstandard.ZstdCompressionDict(dictionaries[lang], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            data.precompute_compress(level=_LEVEL)
-            self._each.append(
-                zstandard.ZstdCompressor(dict_data=data, write_content_size=False, write_checksum=False, write_dict_id=False)
+            settings = zstandard.ZstdCompressionParameters.from_level(
+                _LEVEL, source_size=CHUNK_BYTES, dict_size=len(dictionaries[lang]),
+                write_content_size=False, write_checksum=False, write_dict_id=False,
             )
+            data.precompute_compress(compression_params=settings)
+            self._each.append(zstandard.ZstdCompressor(dict_data=data, compression_params=settings))
 
     def sizes(self, text: str) -> list[int]:
-        """Compressed bytes of the whole text with each dictionary."""
-        data = text.encode("utf-8", "replace")
+        """Compressed bytes of the whole text, in lower case, with each dictionary."""
+        data = text.lower().encode("utf-8", "replace")
         chunks = [data[k : k + CHUNK_BYTES] for k in range(0, len(data), CHUNK_BYTES)]
         return [sum(len(c.compress(chunk)) for chunk in chunks) for c in self._each]
 
