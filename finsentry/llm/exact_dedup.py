@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finsentry.llm.fuse_filter import FuseFilter, build_filter, may_contain
+from finsentry.llm.lookup import rows_of
 from finsentry.session import checkpoint_dir
 
 DIGESTS_PER_BUCKET = 500_000
@@ -79,12 +80,9 @@ def screen(classes: DataFrame, filters: DataFrame, buckets: int) -> DataFrame:
 
 def _same_bytes(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The digests whose texts are equal byte for byte in both batches; ``pairs`` has digest, old_id and new_id."""
-    ids = pairs.select(F.explode(F.array("old_id", "new_id")).alias("doc_id"), "digest")
-    texts = (
-        docs.join(ids.distinct(), "doc_id")
-        .select("digest", "doc_id", F.encode(normalised(F.col("text")), "UTF-8").alias("bytes"))
-        # With repeated ids, only the texts that have this digest matter.
-        .filter(F.sha2("bytes", 256) == F.col("digest"))
+    wanted = rows_of(docs, pairs.select(F.explode(F.array("old_id", "new_id"))).distinct().checkpoint(), "doc_id")
+    texts = wanted.select("doc_id", F.encode(normalised(F.col("text")), "UTF-8").alias("bytes")).withColumn(
+        "digest", F.sha2("bytes", 256)
     )
     old = texts.join(pairs.select("digest", F.col("old_id").alias("doc_id")), ["digest", "doc_id"])
     new = texts.join(pairs.select("digest", F.col("new_id").alias("doc_id")), ["digest", "doc_id"])

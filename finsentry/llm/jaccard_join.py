@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from finsentry.functions.components import connected_components
+from finsentry.llm.lookup import rows_of
 from finsentry.llm.shingles import shingle_set
 from finsentry.session import checkpoint_dir
 
@@ -122,8 +123,8 @@ def _sets_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
             yield pa.record_batch([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["member", "items"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    wanted = docs.select("doc_id", "text").join(ids.select(F.col("member").alias("doc_id")), "doc_id", "left_semi")
-    return wanted.mapInArrow(expand, f"member {id_type}, items array<long>").dropDuplicates(["member"])
+    wanted = rows_of(docs.select("doc_id", "text"), ids, "doc_id")
+    return wanted.mapInArrow(expand, f"member {id_type}, items array<long>")
 
 
 def _enough(overlap: Column, n_a: Column, n_b: Column, percent: int) -> Column:
@@ -133,8 +134,9 @@ def _enough(overlap: Column, n_a: Column, n_b: Column, percent: int) -> Column:
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose shingle sets are similar enough."""
-    left = sets.select(F.col("member").alias("a"), F.col("items").alias("items_a"))
-    right = sets.select(F.col("member").alias("b"), F.col("items").alias("items_b"))
+    pairs = pairs.checkpoint()
+    left = rows_of(sets, pairs.select("a").distinct(), "member").toDF("a", "items_a")
+    right = rows_of(sets, pairs.select("b").distinct(), "member").toDF("b", "items_b")
     overlap = F.size(F.array_intersect("items_a", "items_b"))
     return (
         pairs.join(left, "a").join(right, "b").filter(_enough(overlap, F.size("items_a"), F.size("items_b"), percent)).select("a", "b")
@@ -155,33 +157,33 @@ def _cross_pairs(index: DataFrame, groups: DataFrame, members: DataFrame, percen
     ``members`` has each member's group and component.  A shingle that many
     groups share is split into blocks, so no task meets all its groups.
     """
-    spans = members.groupBy("group_key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    entries = index.join(spans, "group_key")
+    spans = members.groupBy("g").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    entries = index.join(spans, "g")
     mixed = (
         entries.groupBy("token")
         .agg(F.min("low").alias("_low"), F.max("high").alias("_high"), F.count(F.lit(1)).alias("_size"))
         .filter(F.col("_low") != F.col("_high"))
         .select("token", F.ceil(F.col("_size") / _BLOCK).cast("int").alias("blocks"))
     )
-    entries = entries.join(mixed, "token").join(groups, "group_key")
+    entries = entries.join(mixed, "token").join(groups, "g")
     bits = range(_WORDS_OF_BITS)
     left = entries.select(
-        "token", F.pmod(F.xxhash64("group_key"), F.col("blocks")).cast("int").alias("block"),
-        F.col("group_key").alias("g"), F.col("n").alias("n_g"), F.col("low").alias("low_g"), F.col("high").alias("high_g"),
+        "token", F.pmod(F.xxhash64("g"), F.col("blocks")).cast("int").alias("block"),
+        "g", F.col("n").alias("n_g"), F.col("low").alias("low_g"), F.col("high").alias("high_g"),
         *(F.col(f"all{k}") for k in bits),
     )
     right = entries.select(
         "token", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        F.col("group_key").alias("h"), F.col("n").alias("n_h"), F.col("low").alias("low_h"), F.col("high").alias("high_h"),
+        F.col("g").alias("h"), F.col("n").alias("n_h"), F.col("low").alias("low_h"), F.col("high").alias("high_h"),
         *(F.col(f"any{k}") for k in bits),
     )
     missing = sum((F.bit_count(F.col(f"all{k}").bitwiseAND(F.bitwise_not(f"any{k}"))) for k in bits), F.lit(0))
     apart = (F.least("low_g", "low_h") != F.greatest("high_g", "high_h"))
-    # Of two groups, the one with the smaller key stands on the left; a group meets itself when its members are apart.
+    # Of two groups, the one with the smaller name stands on the left; a group meets itself when its members are apart.
     near = _enough(F.least(F.col("n_g") - missing, F.col("n_h")), F.col("n_g"), F.col("n_h"), percent)
     pairs = left.join(right, ["token", "block"]).filter((F.col("g") <= F.col("h")) & apart & near).select("g", "h").distinct()
-    one = members.select(F.col("group_key").alias("g"), F.col("member").alias("a"), F.col("component").alias("component_a"))
-    two = members.select(F.col("group_key").alias("h"), F.col("member").alias("b"), F.col("component").alias("component_b"))
+    one = members.select("g", F.col("member").alias("a"), F.col("component").alias("component_a"))
+    two = members.select(F.col("g").alias("h"), F.col("member").alias("b"), F.col("component").alias("component_b"))
     return (
         pairs.join(one, "g")
         .join(two, "h")
@@ -198,7 +200,8 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     n_shingles and component_id, the smallest doc_id that links reach, itself
     included.  A null, empty or blank text has no shingle and no link.  Equal
     sets are linked.  Repeated rows give repeated result rows; an empty table
-    gives an empty result.
+    gives an empty result.  Ids are expected to be unique: rows with one id and
+    different texts count as one document that has all of their links.
 
     ``table_bits`` sizes the shingle count table, which only orders shingles:
     any size gives the same links, a larger one fewer candidates.
@@ -210,41 +213,43 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
 
     bits = range(_WORDS_OF_BITS)
     filled = signed.filter(F.col("n") > 0)
-    # One member per distinct set, standing for its copies; then one group per prefix and size.
-    firsts = filled.groupBy("set_key").agg(
-        F.min("doc_id").alias("member"), F.first("group_key").alias("group_key")
-    ).checkpoint()
-    groups = filled.groupBy("group_key").agg(
-        F.first("n").alias("n"),
-        F.first("prefix").alias("prefix"),
-        *(F.expr(f"bit_and(b{k})").alias(f"all{k}") for k in bits),
-        *(F.expr(f"bit_or(b{k})").alias(f"any{k}") for k in bits),
-    )
-    postings = groups.select("group_key", F.explode("prefix").alias("token"))
-    several = firsts.groupBy("group_key").agg(F.count(F.lit(1)).alias("members")).filter(F.col("members") > 1)
-    meeting = postings.groupBy("token").agg(F.count(F.lit(1)).alias("groups"), F.min("group_key").alias("pivot")).filter("groups > 1")
-    index = postings.join(meeting, "token").select("token", "group_key", "pivot")
+    # One member per distinct set, standing for its copies; then one group per prefix and size, named by its smallest id.
+    firsts = filled.groupBy("set_key").agg(F.min("doc_id").alias("member"), F.first("group_key").alias("group_key"))
+    prefixes = filled.groupBy("group_key").agg(F.min("doc_id").alias("g"), F.first("n").alias("n"), F.first("prefix").alias("prefix")).checkpoint()
+    firsts = firsts.join(prefixes.select("group_key", "g", "n"), "group_key").select("set_key", "member", "g", "n").checkpoint()
+    postings = prefixes.select("g", F.explode("prefix").alias("token"))
+    meeting = postings.groupBy("token").agg(F.count(F.lit(1)).alias("groups")).filter("groups > 1").select("token")
     # A group with several distinct sets also meets itself, under a token of its own.
-    alone = several.select(F.xxhash64("group_key").alias("token"), "group_key", F.col("group_key").alias("pivot"))
-    index = index.unionByName(alone).checkpoint()
-
-    involved = index.select("group_key").distinct()
-    groups = groups.drop("prefix").join(involved, "group_key", "left_semi").checkpoint()
-    members = firsts.join(involved, "group_key", "left_semi").select("member", "group_key").checkpoint()
-    sets = _sets_of(docs, members, words).checkpoint()
+    several = firsts.groupBy("g").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
+    index = postings.join(meeting, "token").select("token", "g").unionByName(several.select(F.xxhash64("g").alias("token"), "g")).checkpoint()
+
+    involved = index.select("g").distinct().checkpoint()
+    members = rows_of(firsts.select("g", "member", "n"), involved, "g").checkpoint()
+    groups = (
+        rows_of(signed.select("group_key", "n", *(f"b{k}" for k in bits)).join(prefixes.select("group_key", "g"), "group_key"), involved, "g")
+        .groupBy("g")
+        .agg(
+            F.first("n").alias("n"),
+            *(F.expr(f"bit_and(b{k})").alias(f"all{k}") for k in bits),
+            *(F.expr(f"bit_or(b{k})").alias(f"any{k}") for k in bits),
+        )
+        .checkpoint()
+    )
+    sets = _sets_of(docs, members.select("member").distinct(), words).checkpoint()
 
-    pivots = members.groupBy(F.col("group_key").alias("pivot")).agg(F.min("member").alias("b"))
+    pivots = index.groupBy("token").agg(F.min("g").alias("pivot"))
+    stars = index.join(pivots, "token").select("g", "pivot").distinct()
+    heads = members.groupBy(F.col("g").alias("pivot")).agg(F.min("member").alias("b"), F.first("n").alias("n_b"))
     star = (
-        index.select("group_key", "pivot").distinct()
-        .join(pivots, "pivot")
-        .join(members, "group_key")
-        .filter(F.col("member") != F.col("b"))
+        stars.join(heads, "pivot")
+        .join(members, "g")
+        .filter((F.col("member") != F.col("b")) & _enough(F.least("n", "n_b"), F.col("n"), F.col("n_b"), percent))
         .select(F.col("member").alias("a"), "b")
         .distinct()
     )
     links = _verified(star, sets, percent).checkpoint()
     placed = _with_component(members, links).checkpoint()
-    links = links.unionByName(_verified(_cross_pairs(index.drop("pivot"), groups, placed, percent), sets, percent))
+    links = links.unionByName(_verified(_cross_pairs(index, groups, placed, percent), sets, percent))
     component = _with_component(members.select("member"), links)
 
     classes = firsts.join(component, "member", "left").select(
