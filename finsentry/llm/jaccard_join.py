@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from finsentry.functions.components import connected_components
-from finsentry.llm.lookup import rows_of
+from finsentry.llm.lookup import BROADCAST_IDS, rows_of
 from finsentry.llm.shingles import shingle_set
 from finsentry.session import checkpoint_dir
 
@@ -114,17 +114,16 @@ def _signatures(docs: DataFrame, counts: np.ndarray, words: int, percent: int) -
     return docs.select("doc_id", "text").mapInArrow(sign, schema)
 
 
-def _sets_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """The shingle sets of the documents in ``ids``."""
+def _sets_of(docs: DataFrame, ids: DataFrame, words: int, names: tuple[str, str]) -> DataFrame:
+    """The shingle sets of the documents in ``ids``, in columns of these names."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text.as_py(), words).view(np.int64) for text in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["member", "items"])
+            yield pa.record_batch([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=names)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    wanted = rows_of(docs.select("doc_id", "text"), ids, "doc_id")
-    return wanted.mapInArrow(expand, f"member {id_type}, items array<long>")
+    return rows_of(docs, ids, "doc_id").mapInArrow(expand, f"{names[0]} {id_type}, {names[1]} array<long>")
 
 
 def _enough(overlap: Column, n_a: Column, n_b: Column, percent: int) -> Column:
@@ -132,15 +131,33 @@ def _enough(overlap: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     return overlap * 100 >= (n_a + n_b - overlap) * percent
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _possible(g: str, h: str, percent: int) -> Column:
+    """Whether two groups may be similar enough, by their sizes and bitmaps.
+
+    Columns carry the groups' names as suffixes.  A bit that all sets of g have
+    and no set of h stands for at least one shingle outside the overlap.
+    """
+    missing = sum(
+        (F.bit_count(F.col(f"all{k}_{g}").bitwiseAND(F.bitwise_not(f"any{k}_{h}"))) for k in range(_WORDS_OF_BITS)), F.lit(0)
+    )
+    n_g, n_h = F.col(f"n_{g}"), F.col(f"n_{h}")
+    return _enough(F.least(n_g - missing, n_h), n_g, n_h, percent)
+
+
+def _side(groups: DataFrame, name: str, bits: str) -> DataFrame:
+    """Groups with their size and one kind of bitmap, named for one side of a pair."""
+    columns = (F.col(f"{bits}{k}").alias(f"{bits}{k}_{name}") for k in range(_WORDS_OF_BITS))
+    return groups.select(F.col("g").alias(name), F.col("n").alias(f"n_{name}"), *columns)
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose shingle sets are similar enough."""
     pairs = pairs.checkpoint()
-    left = rows_of(sets, pairs.select("a").distinct(), "member").toDF("a", "items_a")
-    right = rows_of(sets, pairs.select("b").distinct(), "member").toDF("b", "items_b")
+    left = _sets_of(docs, pairs.select("a").distinct(), words, ("a", "items_a"))
+    right = _sets_of(docs, pairs.select("b").distinct(), words, ("b", "items_b"))
+    left = left.join(F.broadcast(pairs) if pairs.count() <= BROADCAST_IDS else pairs, "a")
     overlap = F.size(F.array_intersect("items_a", "items_b"))
-    return (
-        pairs.join(left, "a").join(right, "b").filter(_enough(overlap, F.size("items_a"), F.size("items_b"), percent)).select("a", "b")
-    )
+    return left.join(right, "b").filter(_enough(overlap, F.size("items_a"), F.size("items_b"), percent)).select("a", "b")
 
 
 def _with_component(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -165,23 +182,23 @@ def _cross_pairs(index: DataFrame, groups: DataFrame, members: DataFrame, percen
         .filter(F.col("_low") != F.col("_high"))
         .select("token", F.ceil(F.col("_size") / _BLOCK).cast("int").alias("blocks"))
     )
-    entries = entries.join(mixed, "token").join(groups, "g")
-    bits = range(_WORDS_OF_BITS)
+    entries = entries.join(mixed, "token")
     left = entries.select(
-        "token", F.pmod(F.xxhash64("g"), F.col("blocks")).cast("int").alias("block"),
-        "g", F.col("n").alias("n_g"), F.col("low").alias("low_g"), F.col("high").alias("high_g"),
-        *(F.col(f"all{k}") for k in bits),
-    )
+        "token", F.pmod(F.xxhash64("g"), F.col("blocks")).cast("int").alias("block"), "g",
+        F.col("low").alias("low_g"), F.col("high").alias("high_g"),
+    ).join(_side(groups, "g", "all"), "g")
     right = entries.select(
-        "token", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        F.col("g").alias("h"), F.col("n").alias("n_h"), F.col("low").alias("low_h"), F.col("high").alias("high_h"),
-        *(F.col(f"any{k}") for k in bits),
-    )
-    missing = sum((F.bit_count(F.col(f"all{k}").bitwiseAND(F.bitwise_not(f"any{k}"))) for k in bits), F.lit(0))
-    apart = (F.least("low_g", "low_h") != F.greatest("high_g", "high_h"))
+        "token", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("g").alias("h"),
+        F.col("low").alias("low_h"), F.col("high").alias("high_h"),
+    ).join(_side(groups, "h", "any"), "h")
+    apart = F.least("low_g", "low_h") != F.greatest("high_g", "high_h")
     # Of two groups, the one with the smaller name stands on the left; a group meets itself when its members are apart.
-    near = _enough(F.least(F.col("n_g") - missing, F.col("n_h")), F.col("n_g"), F.col("n_h"), percent)
-    pairs = left.join(right, ["token", "block"]).filter((F.col("g") <= F.col("h")) & apart & near).select("g", "h").distinct()
+    pairs = (
+        left.join(right, ["token", "block"])
+        .filter((F.col("g") <= F.col("h")) & apart & _possible("g", "h", percent))
+        .select("g", "h")
+        .distinct()
+    )
     one = members.select("g", F.col("member").alias("a"), F.col("component").alias("component_a"))
     two = members.select(F.col("g").alias("h"), F.col("member").alias("b"), F.col("component").alias("component_b"))
     return (
@@ -213,20 +230,23 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
 
     bits = range(_WORDS_OF_BITS)
     filled = signed.filter(F.col("n") > 0)
-    # One member per distinct set, standing for its copies; then one group per prefix and size, named by its smallest id.
-    firsts = filled.groupBy("set_key").agg(F.min("doc_id").alias("member"), F.first("group_key").alias("group_key"))
-    prefixes = filled.groupBy("group_key").agg(F.min("doc_id").alias("g"), F.first("n").alias("n"), F.first("prefix").alias("prefix")).checkpoint()
-    firsts = firsts.join(prefixes.select("group_key", "g", "n"), "group_key").select("set_key", "member", "g", "n").checkpoint()
-    postings = prefixes.select("g", F.explode("prefix").alias("token"))
+    # Groups are named by their smallest id, whose row stands for the group; so are distinct sets, for their copies.
+    named = filled.groupBy("group_key").agg(F.min("doc_id").alias("g")).checkpoint()
+    firsts = filled.groupBy("set_key").agg(F.min("doc_id").alias("member"), F.first("group_key").alias("group_key"), F.first("n").alias("n"))
+    firsts = firsts.join(named, "group_key").select("set_key", "member", "g", "n").checkpoint()
+
+    heads = rows_of(filled.select("doc_id", "prefix"), named.select("g"), "doc_id")
+    postings = heads.select(F.col("doc_id").alias("g"), F.explode("prefix").alias("token"))
     meeting = postings.groupBy("token").agg(F.count(F.lit(1)).alias("groups")).filter("groups > 1").select("token")
     # A group with several distinct sets also meets itself, under a token of its own.
     several = firsts.groupBy("g").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
     index = postings.join(meeting, "token").select("token", "g").unionByName(several.select(F.xxhash64("g").alias("token"), "g")).checkpoint()
 
     involved = index.select("g").distinct().checkpoint()
-    members = rows_of(firsts.select("g", "member", "n"), involved, "g").checkpoint()
+    members = rows_of(firsts.select("g", "member"), involved, "g").checkpoint()
     groups = (
-        rows_of(signed.select("group_key", "n", *(f"b{k}" for k in bits)).join(prefixes.select("group_key", "g"), "group_key"), involved, "g")
+        filled.select("group_key", "n", *(f"b{k}" for k in bits))
+        .join(rows_of(named, involved, "g"), "group_key")
         .groupBy("g")
         .agg(
             F.first("n").alias("n"),
@@ -235,21 +255,18 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
         )
         .checkpoint()
     )
-    sets = _sets_of(docs, members.select("member").distinct(), words).checkpoint()
 
-    pivots = index.groupBy("token").agg(F.min("g").alias("pivot"))
-    stars = index.join(pivots, "token").select("g", "pivot").distinct()
-    heads = members.groupBy(F.col("g").alias("pivot")).agg(F.min("member").alias("b"), F.first("n").alias("n_b"))
+    pivots = index.groupBy("token").agg(F.min("g").alias("h"))
+    stars = index.join(pivots, "token").select("g", "h").distinct()
+    stars = stars.join(_side(groups, "g", "all"), "g").join(_side(groups, "h", "any"), "h").filter(_possible("g", "h", percent))
+    centres = members.groupBy(F.col("g").alias("h")).agg(F.min("member").alias("b"))
     star = (
-        stars.join(heads, "pivot")
-        .join(members, "g")
-        .filter((F.col("member") != F.col("b")) & _enough(F.least("n", "n_b"), F.col("n"), F.col("n_b"), percent))
-        .select(F.col("member").alias("a"), "b")
-        .distinct()
+        stars.select("g", "h").join(centres, "h").join(members, "g").filter(F.col("member") != F.col("b"))
+        .select(F.col("member").alias("a"), "b").distinct()
     )
-    links = _verified(star, sets, percent).checkpoint()
+    links = _verified(star, docs, words, percent).checkpoint()
     placed = _with_component(members, links).checkpoint()
-    links = links.unionByName(_verified(_cross_pairs(index, groups, placed, percent), sets, percent))
+    links = links.unionByName(_verified(_cross_pairs(index, groups, placed, percent), docs, words, percent))
     component = _with_component(members.select("member"), links)
 
     classes = firsts.join(component, "member", "left").select(
