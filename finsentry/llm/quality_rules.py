@@ -145,4 +145,8 @@ def judge_documents(docs: DataFrame, rules: Iterable[tuple] = DEFAULT_RULES) ->
 
 def keep_good_documents(docs: DataFrame, rules: Iterable[tuple] = DEFAULT_RULES) -> DataFrame:
     """The rows of ``docs`` that pass the rules, with their columns unchanged."""
-    return measure_texts(docs).filter(~base_failed() & passes(rules)).drop("measures")
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    judged = measure_texts(docs.select(row.alias("row"), F.col("text"))).select("row", (~base_failed() & passes(rules)).alias("kept"))
+    # A row that fails explodes to nothing.  The optimizer would move a plain filter below the steps that
+    # work out the measures, and repeat them in it for every rule.
+    return judged.select(F.explode(F.when(F.col("kept"), F.array("row"))).alias("row")).select("row.*")
