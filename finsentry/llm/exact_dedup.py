@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finsentry.llm.fuse_filter import FuseFilter, build_filter, may_contain
-from finsentry.llm.lookup import rows_of
+from finsentry.llm.lookup import rows_except, rows_of
 from finsentry.session import checkpoint_dir
 
 DIGESTS_PER_BUCKET = 500_000
@@ -137,5 +137,4 @@ def deduplicate(docs: DataFrame, digests_per_bucket: int = DIGESTS_PER_BUCKET) -
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, one per group of equal texts, with their columns unchanged."""
-    kept = deduplicate(docs).filter("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
+    return rows_except(docs, deduplicate(docs).select("doc_id", "kept"))

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from finsentry.functions.components import connected_components
-from finsentry.llm.lookup import BROADCAST_IDS, rows_of
+from finsentry.llm.lookup import BROADCAST_IDS, rows_except, rows_of
 from finsentry.llm.shingles import shingle_set
 from finsentry.session import checkpoint_dir
 
@@ -280,5 +280,4 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay: of each component the document with the smallest id, with its columns unchanged."""
     found = near_duplicate_components(docs)
-    kept = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
+    return rows_except(docs, found.select("doc_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))

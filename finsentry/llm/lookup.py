@@ -16,3 +16,13 @@ def rows_of(table: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """
     ids = ids.toDF(id_col)
     return table.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, id_col, "left_semi")
+
+
+def rows_except(table: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows of ``table`` without those whose doc_id ``judged`` (doc_id, kept) drops.
+
+    An id that any row keeps stays, as does a null one.  Few rows are dropped as a
+    rule, so their ids are the shorter list.
+    """
+    dropped = judged.groupBy("doc_id").agg(F.max("kept").alias("kept")).filter(~F.col("kept")).select("doc_id").checkpoint()
+    return table.join(F.broadcast(dropped) if dropped.count() <= BROADCAST_IDS else dropped, "doc_id", "left_anti").select(*table.columns)
