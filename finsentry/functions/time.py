@@ -32,17 +32,23 @@ def utc_text(ts: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts), fmt)
 
 
+def _parsed(text: Column, fmt: str) -> Column:
+    return F.try_to_timestamp(F.concat(text, F.lit("+0000")), F.lit(fmt + "Z"))
+
+
+def unparsable(text: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Whether text is present and not empty but is no timestamp."""
+    return text.isNotNull() & (text != F.lit("")) & _parsed(text, fmt).isNull()
+
+
 def parse_utc(text: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Parse zone-less text as a UTC timestamp; NULL or empty text gives NULL.
 
     Text that is present but does not parse raises an error, so a bad export
     fails the job instead of silently losing dates.
     """
-    parsed = F.try_to_timestamp(F.concat(text, F.lit("+0000")), F.lit(fmt + "Z"))
-    bad = text.isNotNull() & (text != F.lit("")) & parsed.isNull()
-    return F.when(bad, F.raise_error(F.concat(F.lit("unparsable timestamp text: "), text))).otherwise(
-        parsed
-    )
+    failed = F.raise_error(F.concat(F.lit("unparsable timestamp text: "), text))
+    return F.when(unparsable(text, fmt), failed).otherwise(_parsed(text, fmt))
 
 
 def as_utc(value: _dt.datetime) -> _dt.datetime:

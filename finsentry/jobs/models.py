@@ -112,8 +112,15 @@ def predict_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out scores from the model reloaded in a new session, compared with the original's."""
-    target, fitted = trained_model(spark, data_dir)
+    """Held-out scores from the model saved and reloaded in a new session, compared with those before saving.
+
+    The best setting of the search is fitted once more, so that the first scores
+    come from a model in memory that no file has been through.
+    """
+    target, _ = trained_model(spark, data_dir)
+    best = fraud.candidates(spark, target).filter("best").first().asDict()
+    split = fraud.split_cards(_cards(spark, data_dir))
+    fitted = model.fit_forest(model.labelled(split.filter(F.col("split") == "train")), {k: best[k] for k in model.GRID})
     rows = fraud.test_rows(_cards(spark, data_dir))
     before = model.score(fitted, rows).select(
         "row_id", F.col("prediction").alias("_p0"), F.col("probability").alias("_q0")

@@ -11,8 +11,10 @@ table and file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from finsentry import defaults as D
+from finsentry.functions.time import unparsable
 from finsentry.operators import compliance
 from finsentry.sources.sinks import replace_table, write_csv
 
@@ -25,7 +27,15 @@ def compliance_etl(
     threshold: float = D.REPORTING_THRESHOLD,
     table_format: str = "parquet",
 ) -> DataFrame:
-    """Run the four steps; returns the summary as written."""
+    """Run the four steps; returns the summary as written.
+
+    A date anywhere in the export that does not parse stops the run before the
+    reporting table is replaced, also on a row that would not be reported.
+    """
+    dates = feed_raw.select(F.col("transaction_date").cast("string").alias("date"))
+    bad = dates.filter(unparsable(F.col("date"))).first()
+    if bad is not None:
+        raise ValueError(f"the export has a date that does not parse: {bad['date']!r}")
     feed = compliance.read_compliance_feed(feed_raw)
     combined = compliance.combine_sources(feed, ledger)
     loaded = compliance.reportable_transactions(compliance.cleanse_transactions(combined), threshold)

@@ -20,7 +20,7 @@ from finsentry import defaults as D
 from finsentry.functions.text import alert_id
 from finsentry.functions.time import ts_literal
 from finsentry.operators import bank_rules, crypto, graph
-from finsentry.sources.snapshots import batch_path, publish_snapshot, read_batches, write_batch
+from finsentry.sources.snapshots import batch_path, publish_snapshot, read_batches, source_version, write_batch
 
 BANK_ALERTS = T.StructType(
     [
@@ -51,8 +51,9 @@ class CycleOutput:
     ledger_dir: str
 
 
-def cycle_key(as_of: _dt.datetime) -> str:
-    return as_of.strftime("%Y%m%dT%H%M%S")
+def cycle_key(as_of: _dt.datetime, version: int) -> str:
+    """Name of a pass: its time and the ledger snapshot that it reads, so only a retry reuses it."""
+    return f"{as_of.strftime('%Y%m%dT%H%M%S')}-v{version}"
 
 
 def mark_processed(ledger: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def monitor_cycle(
 ) -> DataFrame:
     """One bank pass; returns the new alerts (empty, with nothing written, when nothing is pending)."""
     spark = ledger.sparkSession
-    key = cycle_id or cycle_key(as_of)
+    key = cycle_id or cycle_key(as_of, source_version(ledger, out.ledger_dir))
     pending = bank_rules.pending_transactions(ledger)
     if pending.isEmpty():
         return spark.createDataFrame([], BANK_ALERTS)
@@ -139,7 +140,7 @@ def crypto_analysis_cycle(
     detectors; alerts with score 0 (frequency only) are kept.
     """
     spark = transfers.sparkSession
-    key = cycle_id or cycle_key(as_of)
+    key = cycle_id or cycle_key(as_of, source_version(transfers, out.ledger_dir))
     batch = crypto.pending_crypto_transactions(transfers)
     if batch.isEmpty():
         return spark.createDataFrame([], CRYPTO_ALERTS)

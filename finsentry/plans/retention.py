@@ -3,8 +3,9 @@
 The cutoff is ``as_of`` minus ``days``; a row moves when its date is strictly
 before it, processed or not, and a NULL date stays live, so moved and kept
 rows split the old live table exactly.  The moved rows are written first, as
-the archive batch ``run_id`` (a retry overwrites it instead of adding a second
-copy), and the new live snapshot is published last.
+an archive batch named after the live snapshot they come from (a retry
+overwrites it instead of adding a second copy, and the next run adds its own),
+and the new live snapshot is published last.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from finsentry import defaults as D
 from finsentry.functions.time import ts_literal
-from finsentry.sources.snapshots import batch_path, publish_snapshot, write_batch
+from finsentry.sources.snapshots import batch_path, publish_snapshot, source_version, write_batch
 
 
 def _older(as_of: _dt.datetime, days: int) -> Column:
@@ -24,8 +25,8 @@ def _older(as_of: _dt.datetime, days: int) -> Column:
     return F.coalesce(F.col("transaction_date") < ts_literal(cutoff), F.lit(False))
 
 
-def retention_key(as_of: _dt.datetime, days: int) -> str:
-    return f"{as_of.strftime('%Y%m%dT%H%M%S')}-{days}d"
+def retention_key(as_of: _dt.datetime, days: int, version: int) -> str:
+    return f"{as_of.strftime('%Y%m%dT%H%M%S')}-{days}d-v{version}"
 
 
 def move_to_archive(
@@ -37,7 +38,7 @@ def move_to_archive(
     run_id: str | None = None,
 ) -> DataFrame:
     """Append the old rows to the archive, publish the live table without them, return the moved rows."""
-    key = run_id or retention_key(as_of, days)
+    key = run_id or retention_key(as_of, days, source_version(live, live_dir))
     older = _older(as_of, days)
     write_batch(live.filter(older), archive_dir, key)
     publish_snapshot(live.filter(~older), live_dir)

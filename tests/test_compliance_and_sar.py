@@ -99,8 +99,8 @@ def test_validate_and_render(spark):
     assert set(pages) == {"a1", "a2", "a5"}
     page = pages["a1"]["content"]
     assert "&lt;b&gt;Round &amp; &#34;x&#34;&lt;/b&gt;" in page and "<b>" not in page
-    assert "2024-01-02 03:04:05" in page and ">42<" in page and "$1234.50" in page
-    assert "<dd></dd>" in pages["a2"]["content"] and "$</dd>" in pages["a2"]["content"]
+    assert "2024-01-02 03:04:05" in page and ">42<" in page and ">1234.50<" in page
+    assert pages["a2"]["content"].count("<td></td>") == 3
     records = {r["report_id"]: r for r in sar.sar_records(alerts, live, archive).collect()}
     assert records["a1"]["account_number"] == "42" and records["a1"]["subject_name"] == "UNKNOWN"
     assert records["a2"]["account_number"] == "UNKNOWN"
