@@ -75,6 +75,17 @@ def test_etl_loads_and_summarizes(spark):
         assert fh.read().splitlines() == ["transaction_type,amount_sum,amount_count", "wire,2500.13,2"]
 
 
+def test_etl_stops_on_a_bad_date_of_any_row(spark):
+    live = ledger(spark, [(9, 1, 5.0, None, "FR", 3, True)])
+    root = tempfile.mkdtemp(prefix="etl-bad-date-")
+    good = [(1, 1, 1500.0, "2024-01-01 00:00:00", "wire")]
+    etl.compliance_etl(_feed(spark, good), live, f"{root}/table", f"{root}/summary")
+    # Below the reporting threshold, so the row would never be loaded.
+    with pytest.raises(ValueError, match="02/01/2024"):
+        etl.compliance_etl(_feed(spark, [*good, (2, 1, 5.0, "02/01/2024", "wire")]), live, f"{root}/table", f"{root}/summary")
+    assert spark.read.parquet(f"{root}/table").count() == 1
+
+
 def _alerts(spark, rows):
     full = [(r + (None,) * 6)[:6] for r in rows]
     return spark.createDataFrame([(a, t, ty, ts(d), n, acc) for a, t, ty, d, n, acc in full], schemas.ALERTS)

@@ -63,6 +63,13 @@ def test_request_validation(spark):
         (8, "{" + good.replace('"V3": 3.5, ', "") + "}"),
         (9, "{" + good.replace('"V3": 3.5', '"V3": "3.5"') + "}"),
         (10, "{" + good.replace('"Amount"', '"amount"') + "}"),
+        (11, "{" + good + "} xyz"),
+        (12, "{" + good + "} {" + good + "}"),
+        (13, "{" + good + "}, {" + good + "}"),
+        (14, "{" + good + "}] ["),
+        (15, "{" + good + "}} {"),
+        (16, "\t\r\n"),
+        (17, "\n {" + good + "}\t\n"),
     ]
     df = spark.createDataFrame([(i, None, p) for i, p in cases], "request_id long, received_at timestamp, payload string")
     got = {r["request_id"]: (r["valid"], r["problem"], r["missing"]) for r in scoring.validate_scoring_requests(df).collect()}
@@ -77,6 +84,9 @@ def test_request_validation(spark):
         8: (False, "missing_field", "V3"),
         9: (False, "not_number", None),
         10: (False, "missing_field", "Amount"),
+        **{k: (False, "malformed", None) for k in range(11, 16)},
+        16: (False, "empty", None),
+        17: (True, None, None),
     }
 
 
