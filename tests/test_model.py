@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from finsentry import defaults as D
 from finsentry.jobs import models as model_jobs
-from finsentry.operators import metrics, scoring
+from finsentry.operators import metrics, model, scoring
+from finsentry.plans import fraud
+from finsentry.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +33,30 @@ def test_tuning_records_every_candidate(spark, sf001, trained):
     assert best["mean_auc"] == max(r["mean_auc"] for r in tried) and best["mean_auc"] >= 0.85
 
 
+def test_search_refits_the_best_setting(spark, sf001):
+    other = {"max_depth": 3, "min_instances_per_node": 1, "feature_subset_strategy": "sqrt"}
+    settings = [{"num_trees": 2, **other}, {"num_trees": 9, **other}, {"num_trees": 4, **other, "max_depth": 1}]
+    cards = fraud.split_cards(read_table(spark, sf001, "cards")).filter("split = 'train'")
+    fitted, rows = model.tune_forest(model.labelled(cards), settings)
+    assert [r[:4] for r in rows] == [tuple(s[k] for k in model.GRID) for s in settings]
+    best = next(r for r in rows if r[5])
+    assert best[4] == max(r[4] for r in rows)
+    forest = fitted.stages[-1]
+    assert (forest.getNumTrees, forest.getMaxDepth()) == best[:2]
+
+
+def test_first_trees_average_their_own_votes(spark, sf001):
+    rows = model.labelled(read_table(spark, sf001, "cards"))
+    fitted = model.fit_forest(rows, {"num_trees": 5, "max_depth": 3})
+    vectors = fitted.stages[1].transform(fitted.stages[0].transform(rows)).select("features").limit(50).collect()
+    forest = fitted.stages[-1]
+    smaller = model.first_trees(forest, 2)
+    assert len(smaller.trees) == 2 and model.first_trees(forest, 5) is forest
+    for (v,) in vectors:
+        votes = [tree.predictProbability(v)[1] for tree in forest.trees[:2]]
+        assert smaller.predictProbability(v)[1] == pytest.approx(sum(votes) / 2)
+
+
 def test_importances_sum_to_one(spark, sf001):
     rows = model_jobs.train_random_forest(spark, sf001).collect()
     assert [r["feature"] for r in rows] == list(D.FRAUD_FEATURES)
