@@ -44,7 +44,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the remaining documents into training sequences."""
+    """Pack the token ids of the remaining documents into training sequences."""
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 

@@ -26,7 +26,8 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CACHED_WORDS = 400_000
-_PIECES_PER_BUCKET = 1_000_000
+_TOKENS_PER_BUCKET = 16_000_000
+_ROW_TOKENS = 16  # what the other columns of a piece take, in tokens
 
 
 class _SpaceRun(Exception):
@@ -67,7 +68,7 @@ class TokenBytes(dict):
             return self._encode(text)
 
 
-def tokenize_pieces(docs: DataFrame, ranks_file: str, limit: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
+def tokenize_pieces(docs: DataFrame, ranks_file: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pieces of every document's token ids, which end with the end-of-document id.
 
     Only documents longer than ``limit`` are cut; all their pieces but the first
@@ -79,7 +80,7 @@ def tokenize_pieces(docs: DataFrame, ranks_file: str, limit: int = SEQUENCE_TOKE
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TokenBytes(ranks_file)
         for batch in batches:
-            rows, pieces, starts, lengths, checks, ids = [], [], [], [], [], []
+            rows, pieces, starts, lengths, checks, parts = [], [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
                 data = encoder.of(text.as_py() or "") + end
                 total = len(data) // 4
@@ -92,18 +93,17 @@ def tokenize_pieces(docs: DataFrame, ranks_file: str, limit: int = SEQUENCE_TOKE
                     starts.append(start)
                     lengths.append(stop - start)
                     checks.append(zlib.crc32(part))
-                    if with_ids:
-                        ids.append(np.frombuffer(part, dtype="<u4").astype(np.int32))
+                    parts.append(part)
+            ids = np.frombuffer(b"".join(parts), dtype="<i4")
             columns = {
                 "doc_id": batch.column(0).take(pa.array(rows, pa.int64())),
                 "piece": pa.array(pieces, pa.int32()), "start": pa.array(starts, pa.int64()),
                 "length": pa.array(lengths, pa.int64()), "ids_crc32": pa.array(checks, pa.int64()),
+                "ids": pa.ListArray.from_arrays(np.cumsum([0, *lengths], dtype=np.int32), pa.array(ids, pa.int32())),
             }
-            if with_ids:
-                columns["ids"] = pa.array(ids, pa.list_(pa.int32()))
             yield pa.RecordBatch.from_pydict(columns)
 
-    schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long, ids array<int>"
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
@@ -152,13 +152,14 @@ def plan_slots(histogram: dict[int, int], limit: int = SEQUENCE_TOKENS) -> list[
 def pack(pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` with the sequence and the offset that each takes; lengths are 1 to ``limit``.
 
-    Pieces of one length are ranked in buckets of bounded size, so a length that
-    very many pieces share is not ranked in one task.
+    Pieces of one length are ranked in buckets of a bounded number of tokens, so a
+    length that very many pieces share is not ranked in one task.
     """
     checkpoint_dir(pieces.sparkSession)
     pieces = pieces.checkpoint()
     histogram = {row["length"]: row["n"] for row in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
-    buckets = max(1, -(-max(histogram.values(), default=1) // _PIECES_PER_BUCKET))
+    largest = max((n * (length + _ROW_TOKENS) for length, n in histogram.items()), default=1)
+    buckets = -(-largest // _TOKENS_PER_BUCKET)
 
     keyed = pieces.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)))
     before = Window.partitionBy("length").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -187,8 +188,9 @@ def pack(pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
 def pack_documents(docs: DataFrame, ranks_file: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:
     """Every piece of every document with its place in a packed sequence.
 
-    Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset.  A
-    null or empty text is one piece that holds only the end-of-document id.
+    Returns doc_id, piece, start, length, ids_crc32, ids, sequence_id and offset;
+    the ids of a sequence's pieces, in order of offset, are its tokens.  A null or
+    empty text is one piece that holds only the end-of-document id.
     Repeated rows are packed once each; an empty table gives an empty result;
     columns other than doc_id and text are ignored.
     """

@@ -54,8 +54,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's pieces, packed into sequences of 2048 tokens."""
-    return pack_documents(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    """The place of every document's pieces in sequences of 2048 tokens, with a checksum of their ids."""
+    return pack_documents(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken")).drop("ids")
 
 
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:

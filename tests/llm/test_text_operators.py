@@ -17,6 +17,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from finsentry.llm import exact_dedup, jaccard_join, packing, pii, quality_rules, secrets, web_archive
 from finsentry.llm.fuse_filter import build_filter, may_contain
 from finsentry.llm.language import identify_language
@@ -148,6 +149,14 @@ def test_packing(docs, texts, empty):
     assert packing.pack_documents(empty, os.path.join(folder, "byte_bpe_50k.tiktoken")).count() == 0
 
 
+def test_pipeline_ends_with_the_tokens_of_every_text(spark, docs, texts):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = {}
+    for r in sorted(corpus_pipeline.packing(spark, docs, "").collect(), key=lambda r: r["start"]):
+        found.setdefault(r["doc_id"], []).extend(r["ids"])
+    assert found == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t in texts.items()}
+
+
 def test_plan_covers_every_rank():
     histogram = {7: 10, 5: 3, 4: 1001, 3: 17, 1: 2}
     slots = plan_slots(histogram, 10)
