@@ -3,7 +3,7 @@
 Four kinds are found: e-mail addresses, IPv4 addresses, card numbers and phone
 numbers.  Each has a pattern with a check (a Luhn digit sum, octets up to 255, a
 number of digits).  Patterns are greedy, so two numbers side by side can run
-together and fail the check.  There a semi-Markov conditional random field takes
+together, whatever stands between them, and fail the check.  There a semi-Markov conditional random field takes
 over: whole-span features score every candidate segment of a bounded number of
 tokens, and dynamic programming picks boundaries and kinds together.  Pattern
 matches always stay; the model adds spans beside them.
@@ -85,8 +85,9 @@ def pattern_spans(text: str) -> list[Span]:
 
 MAX_TOKENS = 24  # tokens in one entity at most
 _TOKEN = re.compile(r"[0-9]+|[A-Za-z]+|[^0-9A-Za-z]")
-# Number-like words side by side, where patterns can run together.
-_REGION = re.compile(r"[+(]?[0-9][0-9().+-]*(?: [+(]?[0-9][0-9().+-]*)+")
+# Numbers with anything between them that a pattern can run across.  Every failed match lies inside one such
+# region.  E-mail addresses have no check to fail: each "@" that could give one is matched already.
+_REGION = re.compile(r"[+(]?[0-9]+(?:[ ().+-]+[0-9]+)*")
 _SHAPES = (
     re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
     re.compile(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"),
@@ -104,9 +105,11 @@ class _Segment(NamedTuple):
     features: np.ndarray
 
 
-def _segments(text: str) -> tuple[list[int], list[_Segment]]:
-    """Token boundaries of a region and its candidate segments, each with features of the whole span."""
-    bounds = [m.start() for m in _TOKEN.finditer(text)] + [len(text)]
+def _segments(text: str, start: int = 0, stop: int | None = None) -> tuple[list[int], list[_Segment]]:
+    """Token boundaries of the region from ``start`` to ``stop`` and its candidate segments, each with features
+    of the whole span and of the characters beside it."""
+    stop = len(text) if stop is None else stop
+    bounds = [m.start() for m in _TOKEN.finditer(text, start, stop)] + [stop]
     found = []
     for i in range(len(bounds) - 1):
         if text[bounds[i]] in " .-()":
@@ -116,13 +119,13 @@ def _segments(text: str) -> tuple[list[int], list[_Segment]]:
             for rank, shape in enumerate(_SHAPES):
                 if not shape.fullmatch(span):
                     continue
-                before, after = text[: bounds[i]][-1:], text[bounds[j] : bounds[j] + 1]
+                before, after = text[max(0, bounds[i] - 1) : bounds[i]], text[bounds[j] : bounds[j] + 1]
                 values = np.zeros((len(KINDS), _FEATURES))
                 values[rank] = (
                     1.0,
                     _CHECKS[rank](span),
-                    before in ("", " "),
-                    after in ("", " "),
+                    before not in _LOCAL,
+                    after not in _LOCAL,
                     len(span) / 20,
                     len(_DIGIT.findall(span)) in (10, 11, 12, 16),
                 )
@@ -198,7 +201,7 @@ def _training_lines(number: int, seed: int) -> list[tuple[str, set[tuple[int, in
     for _ in range(number):
         text, spans = "", set()
         for rank, make in draw.choices(makers, k=draw.randrange(2, 4)):
-            text += " " * bool(text)
+            text += draw.choice((" ", " ", "  ", " - ", "-")) if text else ""
             start = len(text)
             text += make()
             if rank is not None:
@@ -234,11 +237,15 @@ def model_spans(text: str, known: list[Span], weights: np.ndarray) -> list[Span]
         inside = [s for s in known if s.start < region.end() and s.end > region.start()]
         if any(s.start <= region.start() and s.end >= region.end() for s in inside):
             continue
-        bounds, segments = _segments(region.group())
-        for s in _best_path(len(bounds) - 1, segments, weights):
-            start, end = region.start() + bounds[s.first], region.start() + bounds[s.last]
-            if all(k.end <= start or k.start >= end for k in inside):
-                added.append(Span(start, s.rank, end))
+        if len(_DIGIT.findall(region.group())) < 9 and region.group().count(".") < 3:
+            continue  # too short for any kind
+        bounds, segments = _segments(text, *region.span())
+        taken = bytearray(region.end() - region.start())
+        for k in inside:
+            first, last = max(0, k.start - region.start()), min(len(taken), k.end - region.start())
+            taken[first:last] = b"\1" * (last - first)
+        clear = [s for s in segments if taken.find(1, bounds[s.first] - region.start(), bounds[s.last] - region.start()) < 0]
+        added += [Span(bounds[s.first], s.rank, bounds[s.last]) for s in _best_path(len(bounds) - 1, clear, weights)]
     return added
 
 

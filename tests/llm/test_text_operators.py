@@ -187,6 +187,17 @@ def test_personal_data(spark, empty):
     assert pii.find_personal_data(empty).count() == 0
 
 
+def test_numbers_that_run_together():
+    weights, card = np.array(pii.train()), "4111111111111111"
+    cases = {
+        "+18265554081 - 20240105": "phone:0:12", "+18265554081  20240105": "phone:0:12", f"{card}-123": "card:0:16",
+        f"{card}-{card}": "card:0:16,card:17:33", "256.1.2.3.4": "ip:4:11", "1234567812345678-12": "",
+    }
+    for text, spans in cases.items():
+        assert pii.pattern_spans(text) == []
+        assert ",".join(map(str, pii.model_spans(text, [], weights))) == spans
+
+
 def test_secrets(spark, empty):
     key = "AKIA" + "Z9" * 8
     texts = [None, "", f'PassWord = "hunter22" {key} é token:abc', "ab" * 12 + " " + "ab" * 11, 'secret="token:abcdefgh', "api_key=abcdef123 apikey:zzzzzz", "x" * 5000]
