@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLE_DOCUMENTS = 400  # labelled documents that one dictionary is made of, at most
-SAMPLE_CHARACTERS = 300  # from the start of each
+SAMPLE_CHARACTERS = 300  # from each
+SAMPLE_PLACES = 3  # that they are taken from
 CHUNK_BYTES = 4096
 UNKNOWN = "und"
 _LEVEL = 6
@@ -28,11 +29,22 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
+def _sample(characters: int) -> Column:
+    """Passages from all parts of a text, their places picked by a hash, so that a common opening is not all that is learned."""
+    length, size = F.length("text"), max(1, characters // SAMPLE_PLACES)
+    part = F.floor(length / SAMPLE_PLACES)
+    starts = (
+        part * k + F.pmod(F.xxhash64("doc_id", F.lit(k)), F.greatest(part - size + 1, F.lit(1))) + 1 for k in range(SAMPLE_PLACES)
+    )
+    passages = (F.substring("text", start.cast("int"), F.lit(size)) for start in starts)
+    return F.when(length <= characters, F.col("text")).otherwise(F.concat_ws("\n", *passages))
+
+
 def learn_dictionaries(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, characters: int = SAMPLE_CHARACTERS) -> dict[str, bytes]:
     """Sample text of each language from a bounded number of labelled documents, picked by a hash of their id."""
     labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
     picked = labelled.select(
-        "lang", F.xxhash64("doc_id").alias("order"), F.substring("text", 1, characters).alias("sample")
+        "lang", F.xxhash64("doc_id").alias("order"), _sample(characters).alias("sample")
     )
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("order", "sample"))
     samples: dict[str, list[str]] = {}

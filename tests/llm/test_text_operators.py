@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from finsentry.llm import exact_dedup, jaccard_join, packing, pii, quality_rules, secrets, web_archive
 from finsentry.llm.fuse_filter import build_filter, may_contain
-from finsentry.llm.language import identify_language
+from finsentry.llm.language import identify_language, learn_dictionaries
 from finsentry.llm.packing import plan_slots
 from finsentry.llm.quality_model import score_quality
 from finsentry.llm.sentencepiece_codec import encode_and_restore
@@ -244,6 +244,11 @@ def test_sentencepiece_equals_the_library(docs, texts, empty):
     assert encode_and_restore(empty, model).count() == 0
 
 
+def test_language_samples_reach_past_a_common_opening(spark):
+    texts = ["Licensed to everyone. " * 20 + "bonjour tout le monde " * 60 for _ in range(20)]
+    assert b"bonjour" in learn_dictionaries(_table(spark, texts))["en"]
+
+
 def test_models_on_held_out_rows(spark, sf001, docs, empty):
     table = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
