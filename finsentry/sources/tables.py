@@ -48,10 +48,13 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, infer: bool = False
+    spark: SparkSession, path: str, schema: T.StructType | None = None, infer: bool = False, multi_line: bool = False
 ) -> DataFrame:
-    """Read a CSV file with a header line; types from ``schema``, or inferred only on request."""
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    """Read a CSV file with a header line; types from ``schema``, or inferred only on request.
+
+    With ``multi_line``, quoted values may hold line breaks, and one task reads each whole file.
+    """
+    reader = spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"')
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", infer).csv(path)
