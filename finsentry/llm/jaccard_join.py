@@ -5,15 +5,16 @@ of at least ``percent``/100.  If all shingles are put in one fixed order, two
 linked sets share a shingle among their first n - ceil(n * percent / 100) + 1:
 their prefixes.  Rare shingles come first, so few documents meet.
 
-1. One pass over the texts counts shingles in a hashed table of fixed size,
-   which gives the order.  A second pass writes each document's prefix.
+1. One pass over the texts counts shingles in a hashed table, which gives the
+   order.  A second pass writes each document's prefix.
 2. Documents with identical prefixes and set sizes form one group.  Only groups
    are indexed and paired.
 3. Every group is first compared with one pivot group per shared shingle, which
    is linear in the index and already joins most of a large family of near copies.
 4. Remaining group pairs that share a prefix shingle and lie in different
-   components are filtered by size and by a bitmap bound on the overlap, then
-   expanded to their members, and each pair of members is verified exactly.
+   components are filtered by size, by the shingle's places in both sets and by a
+   bitmap bound on the overlap, then expanded to their members, and each pair of
+   members is verified exactly.
 
 Components need no pair inside a component, so a family of thousands of copies
 never turns into all its pairs, and no link between components is missed.
@@ -25,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -35,58 +37,74 @@ from finsentry.llm.shingles import shingle_set
 from finsentry.session import checkpoint_dir
 
 _WORDS_OF_BITS = 16  # a set's bitmap has 64 times as many bits
-_COUNT_SLICE = 1 << 14
+_COUNT_SLICE = 1 << 18  # cells of the count table that travel together
+MIN_TABLE_BITS, MAX_TABLE_BITS = 18, 26  # at most 64 MB of one-byte cells, whatever the corpus
 _BLOCK = 4096  # groups per block of a very common shingle
 
 
-def _shingle_counts(docs: DataFrame, words: int, table_bits: int) -> np.ndarray:
-    """How many documents have a shingle in each cell of a table of 2**table_bits cells, over all documents."""
+def _table_bits(docs: DataFrame) -> int:
+    """Bits of a count table with about one cell for each shingle, at most MAX_TABLE_BITS."""
+    characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    return min(max((characters // 6).bit_length(), MIN_TABLE_BITS), MAX_TABLE_BITS)
+
+
+def _shingle_ranks(docs: DataFrame, words: int, table_bits: int) -> np.ndarray:
+    """How common the shingles in each cell of a table of 2**table_bits cells are, over all documents.
+
+    A rank is the rounded logarithm of the number of documents, so a cell takes one byte.
+    Tasks send only the slices of the table that they filled, compressed.
+    """
     shift = np.uint64(64 - table_bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << table_bits, dtype=np.int64)
+        seen = np.zeros(1 << table_bits, dtype=np.uint8)
         for batch in batches:
             for text in batch.column(0):
                 cells = (shingle_set(text.as_py(), words) >> shift).astype(np.int64)
-                np.add.at(total, cells, 1)
-        slices = [(k, total[k * _COUNT_SLICE : (k + 1) * _COUNT_SLICE]) for k in range(len(total) // _COUNT_SLICE)]
-        yield _slices(slices)
+                now = seen[cells]
+                seen[cells] = now + (now < 255)
+        packer = zstandard.ZstdCompressor(level=1)
+        for k in range(len(seen) // _COUNT_SLICE):
+            cells = seen[k * _COUNT_SLICE : (k + 1) * _COUNT_SLICE]
+            if cells.any():
+                yield _slices([(k, packer.compress(cells.tobytes()))])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, cells in zip(batch.column(0).to_pylist(), batch.column(1)):
-                totals[k] = totals.get(k, 0) + np.frombuffer(cells.as_py(), dtype=np.int64)
-        yield _slices(list(totals.items()))
+                total = totals.setdefault(k, np.zeros(_COUNT_SLICE, dtype=np.int64))
+                total += np.frombuffer(zstandard.decompress(cells.as_py()), dtype=np.uint8)
+        for k, total in totals.items():
+            yield _slices([(k, np.minimum(np.rint(8 * np.log2(total + 1)), 255).astype(np.uint8).tobytes())])
 
-    def _slices(slices: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+    def _slices(slices: list[tuple[int, bytes]]) -> pa.RecordBatch:
         return pa.record_batch(
-            [pa.array([k for k, _ in slices], pa.int32()), pa.array([v.tobytes() for _, v in slices], pa.binary())],
-            names=["slice", "cells"],
+            [pa.array([k for k, _ in slices], pa.int32()), pa.array([v for _, v in slices], pa.binary())], names=["slice", "cells"]
         )
 
     schema = "slice int, cells binary"
     counted = docs.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema)
-    table = np.zeros(1 << table_bits, dtype=np.int64)
+    table = np.zeros(1 << table_bits, dtype=np.uint8)
     for row in counted.toLocalIterator():
-        table[row["slice"] * _COUNT_SLICE : (row["slice"] + 1) * _COUNT_SLICE] = np.frombuffer(row["cells"], dtype=np.int64)
+        table[row["slice"] * _COUNT_SLICE : (row["slice"] + 1) * _COUNT_SLICE] = np.frombuffer(row["cells"], dtype=np.uint8)
     return table
 
 
-def _signatures(docs: DataFrame, counts: np.ndarray, words: int, percent: int) -> DataFrame:
+def _signatures(docs: DataFrame, ranks: np.ndarray, words: int, percent: int) -> DataFrame:
     """Per document: set size, keys of its set and of its prefix, the prefix, and the set's bitmap."""
-    shift = np.uint64(65 - len(counts).bit_length())
-    shared_counts = docs.sparkSession.sparkContext.broadcast(counts)
+    shift = np.uint64(65 - len(ranks).bit_length())
+    shared_ranks = docs.sparkSession.sparkContext.broadcast(ranks)
     names = ["doc_id", "n", "set_key", "group_key", "prefix", *(f"b{k}" for k in range(_WORDS_OF_BITS))]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared_counts.value
+        table = shared_ranks.value
         for batch in batches:
             sizes, set_keys, group_keys, prefixes, bitmaps = [], [], [], [], []
             for text in batch.column(1):
                 found = shingle_set(text.as_py(), words)
                 n = len(found)
-                order = np.lexsort((found, table[(found >> shift).astype(np.int64)]))
+                order = np.argsort(table[(found >> shift).astype(np.int64)], kind="stable")  # equal ranks stay in order of hash
                 prefix = found[order[: n - -(-n * percent // 100) + 1]]
                 bits = np.zeros(64 * _WORDS_OF_BITS, dtype=bool)
                 bits[(found % np.uint64(len(bits))).astype(np.int64)] = True
@@ -131,17 +149,24 @@ def _enough(overlap: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     return overlap * 100 >= (n_a + n_b - overlap) * percent
 
 
-def _possible(g: str, h: str, percent: int) -> Column:
+def _possible(g: str, h: str, percent: int, places: bool = False) -> Column:
     """Whether two groups may be similar enough, by their sizes and bitmaps.
 
     Columns carry the groups' names as suffixes.  A bit that all sets of g have
     and no set of h stands for at least one shingle outside the overlap.
+
+    With ``places``, the two also share the shingle at these places of their
+    sorted sets.  If it is the first that they share, the overlap lies in what
+    follows the places, so a similar pair passes there at least.
     """
     missing = sum(
         (F.bit_count(F.col(f"all{k}_{g}").bitwiseAND(F.bitwise_not(f"any{k}_{h}"))) for k in range(_WORDS_OF_BITS)), F.lit(0)
     )
     n_g, n_h = F.col(f"n_{g}"), F.col(f"n_{h}")
-    return _enough(F.least(n_g - missing, n_h), n_g, n_h, percent)
+    most = [n_g - missing, n_h]
+    if places:
+        most += [n_g - F.col(f"place_{g}"), n_h - F.col(f"place_{h}")]
+    return _enough(F.least(*most), n_g, n_h, percent)
 
 
 def _side(groups: DataFrame, name: str, bits: str) -> DataFrame:
@@ -185,17 +210,17 @@ def _cross_pairs(index: DataFrame, groups: DataFrame, members: DataFrame, percen
     entries = entries.join(mixed, "token")
     left = entries.select(
         "token", F.pmod(F.xxhash64("g"), F.col("blocks")).cast("int").alias("block"), "g",
-        F.col("low").alias("low_g"), F.col("high").alias("high_g"),
+        F.col("place").alias("place_g"), F.col("low").alias("low_g"), F.col("high").alias("high_g"),
     ).join(_side(groups, "g", "all"), "g")
     right = entries.select(
         "token", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("g").alias("h"),
-        F.col("low").alias("low_h"), F.col("high").alias("high_h"),
+        F.col("place").alias("place_h"), F.col("low").alias("low_h"), F.col("high").alias("high_h"),
     ).join(_side(groups, "h", "any"), "h")
     apart = F.least("low_g", "low_h") != F.greatest("high_g", "high_h")
     # Of two groups, the one with the smaller name stands on the left; a group meets itself when its members are apart.
     pairs = (
         left.join(right, ["token", "block"])
-        .filter((F.col("g") <= F.col("h")) & apart & _possible("g", "h", percent))
+        .filter((F.col("g") <= F.col("h")) & apart & _possible("g", "h", percent, places=True))
         .select("g", "h")
         .distinct()
     )
@@ -210,7 +235,7 @@ def _cross_pairs(index: DataFrame, groups: DataFrame, members: DataFrame, percen
     )
 
 
-def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80, table_bits: int = 20) -> DataFrame:
+def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80, table_bits: int | None = None) -> DataFrame:
     """Every document with the size of its shingle set and its component of near duplicates.
 
     ``docs`` has doc_id and text; other columns are ignored.  Returns doc_id,
@@ -221,12 +246,13 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     different texts count as one document that has all of their links.
 
     ``table_bits`` sizes the shingle count table, which only orders shingles:
-    any size gives the same links, a larger one fewer candidates.
+    any size gives the same links, a larger one fewer candidates.  By default it
+    grows with the texts up to 2**MAX_TABLE_BITS cells.
     """
     spark: SparkSession = docs.sparkSession
     checkpoint_dir(spark)
     docs = docs.select("doc_id", "text")
-    signed = _signatures(docs, _shingle_counts(docs, words, table_bits), words, percent).checkpoint()
+    signed = _signatures(docs, _shingle_ranks(docs, words, table_bits or _table_bits(docs)), words, percent).checkpoint()
 
     bits = range(_WORDS_OF_BITS)
     filled = signed.filter(F.col("n") > 0)
@@ -236,11 +262,12 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     firsts = firsts.join(named, "group_key").select("set_key", "member", "g", "n").checkpoint()
 
     heads = rows_of(filled.select("doc_id", "prefix"), named.select("g"), "doc_id")
-    postings = heads.select(F.col("doc_id").alias("g"), F.explode("prefix").alias("token"))
+    postings = heads.select(F.col("doc_id").alias("g"), F.posexplode("prefix").alias("place", "token"))
     meeting = postings.groupBy("token").agg(F.count(F.lit(1)).alias("groups")).filter("groups > 1").select("token")
     # A group with several distinct sets also meets itself, under a token of its own.
     several = firsts.groupBy("g").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-    index = postings.join(meeting, "token").select("token", "g").unionByName(several.select(F.xxhash64("g").alias("token"), "g")).checkpoint()
+    itself = several.select(F.xxhash64("g").alias("token"), "g", F.lit(0).alias("place"))
+    index = postings.join(meeting, "token").select("token", "g", "place").unionByName(itself).checkpoint()
 
     involved = index.select("g").distinct().checkpoint()
     members = rows_of(firsts.select("g", "member"), involved, "g").checkpoint()

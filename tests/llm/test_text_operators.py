@@ -113,6 +113,27 @@ def test_near_duplicate_components(docs, texts, empty):
     assert jaccard_join.near_duplicate_components(empty).count() == 0
 
 
+def test_half_similar_texts_link_exactly_where_brute_force_does(spark):
+    """Texts that share a varying part of one another, around the limit of 80%, with a crowded and a roomy count table."""
+    common = _prose(99, 300).split()
+    rows = []
+    for k in range(60):
+        start, length = (k * 7) % 150, 60 + k % 40
+        own = _prose(1000 + k, k % 23).split()
+        rows.append((k, " ".join(common[start : start + length] + own)))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = {k: {tuple(w[i : i + 5]) for i in range(len(w) - 4)} for k, w in ((k, t.lower().split()) for k, t in rows)}
+    component = {k: k for k in sets}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    assert 5 < len(links) < 1000 and len(set(component.values())) > 10
+    for bits in (18, None):
+        found = jaccard_join.near_duplicate_components(table, table_bits=bits)
+        assert {r["doc_id"]: r["component_id"] for r in found.collect()} == component
+
+
 def test_quality_rule_counts(docs, texts, empty):
     for row in quality_rules.judge_documents(docs).collect():
         text = texts[row["doc_id"]] or ""
