@@ -1,10 +1,10 @@
 """One monitoring pass over a ledger: validate, detect, store only new alerts, mark the batch.
 
 Write order makes a pass safe to retry: issues and new alerts are written
-first, each as the batch ``cycle_id`` of an append table (a retry overwrites
-the same batch), and the next ledger snapshot is published last.  New alerts
-are found against the stored alerts and every other batch, so a retry after a
-partial write produces the same batch again instead of an empty one.
+first and the next ledger snapshot is published last.  A pass is named after its
+time and its pending rows, wherever they come from.  Alerts are only ever added:
+those that any earlier batch holds are left out, so a retry stores no copy and no
+pass can replace the alerts of another one.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from finsentry import defaults as D
 from finsentry.functions.text import alert_id
 from finsentry.functions.time import ts_literal
 from finsentry.operators import bank_rules, crypto, graph
-from finsentry.sources.snapshots import batch_path, publish_snapshot, read_batches, source_version, write_batch
+from finsentry.sources.snapshots import add_batch, publish_snapshot, read_batches, rows_key, write_batch
 
 BANK_ALERTS = T.StructType(
     [
@@ -51,9 +51,9 @@ class CycleOutput:
     ledger_dir: str
 
 
-def cycle_key(as_of: _dt.datetime, version: int) -> str:
-    """Name of a pass: its time and the ledger snapshot that it reads, so only a retry reuses it."""
-    return f"{as_of.strftime('%Y%m%dT%H%M%S')}-v{version}"
+def cycle_key(as_of: _dt.datetime, pending: DataFrame) -> str:
+    """Name of a pass: its time and its pending rows, so only a retry has it again."""
+    return f"{as_of.strftime('%Y%m%dT%H%M%S')}-{rows_key(pending, 'transaction_id')}"
 
 
 def mark_processed(ledger: DataFrame) -> DataFrame:
@@ -83,15 +83,14 @@ def append_alerts(
     as_of: _dt.datetime,
     schema: T.StructType,
 ) -> DataFrame:
-    """Append the alerts of ``found`` that are not yet stored, as batch ``key``; returns them as written.
+    """Append the alerts of ``found`` that are not yet stored; returns all that the pass ``key`` has stored.
 
-    Stored alerts are ``stored`` plus every other batch of ``alerts_dir``, so
-    writing the same batch again (a retry) reproduces it instead of adding
-    copies.  ``alert_id`` is the SHA-256 of '<ledger_name>:<transaction_id>:<alert_type>'
+    Stored alerts are ``stored`` plus every batch of ``alerts_dir``, so a retry
+    adds what is missing and returns the same alerts as the first attempt.  ``alert_id`` is the SHA-256 of '<ledger_name>:<transaction_id>:<alert_type>'
     and ``alert_date`` is ``as_of``; further columns of ``schema`` are taken from ``found``.
     """
     spark = found.sparkSession
-    earlier = read_batches(spark, alerts_dir, schema, exclude=key)
+    earlier = read_batches(spark, alerts_dir, schema)
     known = stored.select("transaction_id", "alert_type").unionByName(earlier.select("transaction_id", "alert_type"))
     extra = [f.name for f in schema.fields if f.name not in ("alert_id", "transaction_id", "alert_type", "alert_date")]
     new = _new_only(found, known).select(
@@ -101,8 +100,8 @@ def append_alerts(
         ts_literal(as_of).alias("alert_date"),
         *extra,
     )
-    write_batch(new, alerts_dir, key)
-    return spark.read.schema(schema).parquet(batch_path(alerts_dir, key))
+    add_batch(new, alerts_dir, key)
+    return read_batches(spark, alerts_dir, schema, run=key)
 
 
 def monitor_cycle(
@@ -115,10 +114,10 @@ def monitor_cycle(
 ) -> DataFrame:
     """One bank pass; returns the new alerts (empty, with nothing written, when nothing is pending)."""
     spark = ledger.sparkSession
-    key = cycle_id or cycle_key(as_of, source_version(ledger, out.ledger_dir))
     pending = bank_rules.pending_transactions(ledger)
     if pending.isEmpty():
         return spark.createDataFrame([], BANK_ALERTS)
+    key = cycle_id or cycle_key(as_of, pending)
     write_batch(bank_rules.validate_transactions(pending), out.issues_dir, key)
     found = bank_rules.generate_alerts(ledger, **rule_options)
     new = append_alerts(found, stored_alerts, out.alerts_dir, key, "bank", as_of, BANK_ALERTS)
@@ -140,10 +139,10 @@ def crypto_analysis_cycle(
     detectors; alerts with score 0 (frequency only) are kept.
     """
     spark = transfers.sparkSession
-    key = cycle_id or cycle_key(as_of, source_version(transfers, out.ledger_dir))
     batch = crypto.pending_crypto_transactions(transfers)
     if batch.isEmpty():
         return spark.createDataFrame([], CRYPTO_ALERTS)
+    key = cycle_id or cycle_key(as_of, batch)
     write_batch(crypto.validate_crypto(batch), out.issues_dir, key)
     components = graph.address_components(batch)
     flags = crypto.detector_flags(batch, watchlist, components=components)

@@ -2,10 +2,10 @@
 
 The cutoff is ``as_of`` minus ``days``; a row moves when its date is strictly
 before it, processed or not, and a NULL date stays live, so moved and kept
-rows split the old live table exactly.  The moved rows are written first, as
-an archive batch named after the live snapshot they come from (a retry
-overwrites it instead of adding a second copy, and the next run adds its own),
-and the new live snapshot is published last.
+rows split the old live table exactly.  The moved rows are written first and the
+new live snapshot is published last.  The archive only ever grows: a run adds the
+rows that no earlier batch holds, so a retry after a stop between the two writes
+adds no second copy, and no run replaces what another one archived.
 """
 
 from __future__ import annotations
@@ -16,17 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finsentry import defaults as D
+from finsentry.functions.joins import join_null_safe
 from finsentry.functions.time import ts_literal
-from finsentry.sources.snapshots import batch_path, publish_snapshot, source_version, write_batch
+from finsentry.sources.snapshots import add_batch, publish_snapshot, read_batches
 
 
-def _older(as_of: _dt.datetime, days: int) -> Column:
-    cutoff = as_of - _dt.timedelta(days=days)
+def older_than(cutoff: _dt.datetime) -> Column:
+    """Whether a row's date lies strictly before ``cutoff``; false for a NULL date."""
     return F.coalesce(F.col("transaction_date") < ts_literal(cutoff), F.lit(False))
 
 
-def retention_key(as_of: _dt.datetime, days: int, version: int) -> str:
-    return f"{as_of.strftime('%Y%m%dT%H%M%S')}-{days}d-v{version}"
+def retention_key(as_of: _dt.datetime, days: int) -> str:
+    return f"{as_of.strftime('%Y%m%dT%H%M%S')}-{days}d"
 
 
 def move_to_archive(
@@ -37,12 +38,17 @@ def move_to_archive(
     days: int = D.RETENTION_DAYS,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Append the old rows to the archive, publish the live table without them, return the moved rows."""
-    key = run_id or retention_key(as_of, days, source_version(live, live_dir))
-    older = _older(as_of, days)
-    write_batch(live.filter(older), archive_dir, key)
+    """Append the old rows to the archive, publish the live table without them, return the rows added to the archive.
+
+    A row counts as archived when an earlier batch holds it with equal values in
+    every column; another version of it is archived beside the first.
+    """
+    older = older_than(as_of - _dt.timedelta(days=days))
+    archived = read_batches(live.sparkSession, archive_dir, live.schema)
+    moving = join_null_safe(live.filter(older), archived, live.columns, "left_anti")
+    path = add_batch(moving, archive_dir, run_id or retention_key(as_of, days))
     publish_snapshot(live.filter(~older), live_dir)
-    return live.sparkSession.read.schema(live.schema).parquet(batch_path(archive_dir, key))
+    return live.sparkSession.read.schema(live.schema).parquet(path)
 
 
 # The name the monitoring loops use for this step.

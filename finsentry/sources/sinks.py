@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from finsentry.session import _hadoop_path
+
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Write ``df`` as CSV with a header line, replacing earlier output.
@@ -43,12 +45,15 @@ FILE_STATUS_SCHEMA = T.StructType(
 )
 
 
-def _local_or_uri(path: str) -> str:
-    if path.startswith("file://"):
-        return path[len("file://") :]
-    if path.startswith("file:"):
-        return path[len("file:") :]
-    return path
+def _shared_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as pyarrow opens it, on the file system where Spark itself would write it.
+
+    A path without a scheme lies on Spark's default file system, not on the disk of
+    the machine that happens to run the task.
+    """
+    fs, jpath = _hadoop_path(spark, path)
+    full = fs.makeQualified(jpath).toString()
+    return full.removeprefix("file:").replace("///", "/", 1) if full.startswith("file:") else full
 
 
 def write_files(docs: DataFrame, out_dir: str, key_col: str = "report_id") -> DataFrame:
@@ -56,9 +61,10 @@ def write_files(docs: DataFrame, out_dir: str, key_col: str = "report_id") -> Da
 
     Returns one status row per input row ('written' or 'failed' with the error);
     a failed file does not stop the others.  Works on any file system pyarrow
-    can open by URI (local or mounted shared storage, HDFS, S3).
+    can open by URI (mounted shared storage, HDFS, S3); a folder without a scheme is
+    on the same file system as Spark's own writes.
     """
-    target = _local_or_uri(out_dir.rstrip("/"))
+    target = _shared_uri(docs.sparkSession, out_dir.rstrip("/"))
 
     def write_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
