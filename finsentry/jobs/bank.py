@@ -82,3 +82,7 @@ def structuring_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dormant_reactivation(spark: SparkSession, data_dir: str) -> DataFrame:
     return bank_reports.dormant_reactivation(_ledger(spark, data_dir))
+
+
+def rule_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bank_rules.rule_tuning(_ledger(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finsentry.operators import clusters, crypto, graph
+from finsentry.operators import clusters, crypto, graph, tracing
 from finsentry.sources.tables import read_table
 
 
@@ -92,3 +92,7 @@ def dedupe_crypto_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crypto_fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.crypto_fan_in(_transfers(spark, data_dir))
+
+
+def watched_funds_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracing.watched_funds_trace(_transfers(spark, data_dir), _watchlist(spark, data_dir))

@@ -14,7 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finsentry.operators import features, metrics, model, scoring
+from finsentry.operators import drift, features, metrics, model, scoring, selection
 from finsentry.plans import fraud
 from finsentry.session import _hadoop_path, work_dir
 from finsentry.sources.tables import read_table, table_path
@@ -152,3 +152,16 @@ def validate_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     _, fitted = trained_model(spark, data_dir)
     return scoring.score_requests(fitted, read_table(spark, data_dir, "scoring_requests"))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drift.feature_drift(_cards(spark, data_dir), read_table(spark, data_dir, "scoring_requests"))
+
+
+def feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    train = features.stratified_split(_cards(spark, data_dir)).filter(F.col("split") == "train")
+    return selection.select_features(train)
+
+
+def auc_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.auc_interval(_built_scores(spark, data_dir).filter(~F.isnan("score")))

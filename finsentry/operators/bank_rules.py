@@ -14,26 +14,25 @@ Five rules run over every live row, processed or not:
 A sixth rule, Large Amount (amount above 10000), joins only when asked.
 
 Skew.  One account may hold a large share of all rows, so no rule puts an
-account into one window partition.  Rapid Succession is decided from one
-aggregate per (account, bucket of ``gap`` seconds): the bucket's first
-(date, id) row and its last second.  Every later row of a bucket lies less than
-``gap`` whole seconds after its predecessor, and a bucket's first row is
-flagged when the previous bucket's last second is close enough; older buckets
-are always too far back.  Day counts come from the same bucket table, and the
-pair counts from one partial aggregation.  Rows then meet these aggregates in
-two equi-joins, which adaptive execution can broadcast or split when a key is hot.
+account into one window partition.  The gap to the account's previous row comes
+from windows over short spans of time (``functions.gaps``).  Day and pair counts
+are partial aggregates that rows meet in equi-joins, which adaptive execution can
+broadcast or split when a key is hot.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finsentry import defaults as D
+from finsentry.functions.gaps import with_previous_gap
 from finsentry.functions.joins import join_null_safe
-from finsentry.functions.time import SECONDS_PER_DAY, epoch_seconds, utc_date
+from finsentry.functions.time import epoch_seconds, utc_date
 
 RULE_COLUMNS = {
     D.HIGH_RISK_COUNTRY: "high_risk_country",
@@ -82,46 +81,25 @@ def large_amount_flag(threshold: float = D.LARGE_AMOUNT) -> Column:
     return F.coalesce(F.col("amount") > F.lit(threshold), F.lit(False))
 
 
-def _bucket_stats(rows: DataFrame, gap: int) -> DataFrame:
-    """Per (account, bucket of ``gap`` seconds): its first row, last second and the day's row count.
+def _with_gap(ledger: DataFrame, limit: int) -> DataFrame:
+    """Adds ``gap``: whole seconds since the account's previous row, NULL when that is ``limit`` or more."""
+    order = ["transaction_date", "transaction_id"]
+    return with_previous_gap(ledger, ["account_id"], epoch_seconds(F.col("transaction_date")), order, limit)
 
-    Rows with a NULL date form the bucket NULL of their account, so that the
-    day count of the NULL day reaches them through the same join.
-    """
-    per_bucket = rows.groupBy("account_id", "_bucket").agg(
-        F.min(F.struct("transaction_date", "transaction_id")).alias("_first"),
-        F.max("_sec").alias("_max_sec"),
-        F.count(F.lit(1)).alias("_n_bucket"),
-    )
-    per_bucket = per_bucket.withColumn(
-        "_day", F.floor(F.col("_bucket") * F.lit(gap) / F.lit(SECONDS_PER_DAY)).cast("long")
-    )
-    per_day = per_bucket.groupBy("account_id", "_day").agg(F.sum("_n_bucket").alias("_n_day"))
-    previous = per_bucket.filter(F.col("_bucket").isNotNull()).select(
-        "account_id", (F.col("_bucket") + 1).alias("_bucket"), F.col("_max_sec").alias("_prev_max_sec")
-    )
-    stats = join_null_safe(per_bucket, per_day, ["account_id", "_day"], "left")
-    stats = join_null_safe(stats, previous, ["account_id", "_bucket"], "left")
-    return stats.select("account_id", "_bucket", "_first", "_prev_max_sec", "_n_day")
 
-
-def _keyed_rows(ledger: DataFrame, gap_seconds: int, extra: Sequence[Column] = ()) -> DataFrame:
-    if gap_seconds <= 0 or SECONDS_PER_DAY % gap_seconds:
-        raise ValueError("gap_seconds must be a positive divisor of 86400")
-    rows = ledger.select(
-        "transaction_id", "account_id", "transaction_date", "payee_id", *extra
-    ).withColumn("_sec", epoch_seconds(F.col("transaction_date")))
-    return rows.withColumn("_bucket", F.floor(F.col("_sec") / F.lit(gap_seconds)).cast("long"))
-
-
-def _rapid_flag(gap_seconds: int) -> Column:
-    """Any earlier row of a bucket is less than ``gap`` whole seconds back; the bucket's first row
-    looks at the last second of the bucket before it."""
-    not_first = F.struct("transaction_date", "transaction_id") != F.col("_first")
-    previous_close = F.col("_prev_max_sec") > F.col("_sec") - F.lit(gap_seconds)
-    return F.when(
-        F.col("transaction_date").isNotNull(), F.coalesce(not_first | previous_close, F.lit(False))
-    ).otherwise(F.lit(False))
+def _with_counts(ledger: DataFrame, rows: DataFrame) -> DataFrame:
+    """Adds ``day_rows``, the rows of the account's day, and ``new_payee`` to ``rows`` of the ledger."""
+    days = ledger.groupBy("account_id", utc_date(F.col("transaction_date")).alias("_day")).agg(F.count(F.lit(1)).alias("day_rows"))
+    pairs_once = (
+        ledger.filter(F.col("account_id").isNotNull() & F.col("payee_id").isNotNull())
+        .groupBy("account_id", "payee_id")
+        .agg(F.count(F.lit(1)).alias("_pair_n"))
+        .filter(F.col("_pair_n") == 1)
+        .select("account_id", "payee_id", F.lit(True).alias("_new_payee"))
+    )
+    counted = join_null_safe(rows.withColumn("_day", utc_date(F.col("transaction_date"))), days, ["account_id", "_day"], "left")
+    counted = counted.join(pairs_once, ["account_id", "payee_id"], "left")
+    return counted.withColumn("new_payee", F.coalesce("_new_payee", F.lit(False))).drop("_day", "_new_payee")
 
 
 def rule_flags(
@@ -138,7 +116,6 @@ def rule_flags(
 
     Columns: high_risk_country, rapid_succession, round_amount, high_frequency,
     new_payee, and large_amount when ``large_amount`` is given.
-    ``gap_seconds`` must divide a day (60 does), so that a bucket never spans two days.
     """
     # Row-local rules are evaluated at the scan, so only Booleans travel through the shuffles.
     local = [
@@ -147,27 +124,16 @@ def rule_flags(
     ]
     if large_amount is not None:
         local.append(large_amount_flag(large_amount).alias("large_amount"))
-    rows = _keyed_rows(ledger, gap_seconds, extra=local)
-    stats = _bucket_stats(rows, gap_seconds)
-    pairs_once = (
-        rows.filter(F.col("account_id").isNotNull() & F.col("payee_id").isNotNull())
-        .groupBy("account_id", "payee_id")
-        .agg(F.count(F.lit(1)).alias("_pair_n"))
-        .filter(F.col("_pair_n") == 1)
-        .select("account_id", "payee_id", F.lit(True).alias("_new_payee"))
-    )
-
-    flagged = join_null_safe(rows, stats, ["account_id", "_bucket"], "left")
-    flagged = flagged.join(pairs_once, ["account_id", "payee_id"], "left")
-
+    rows = ledger.select("transaction_id", "account_id", "transaction_date", "payee_id", *local)
+    flagged = _with_counts(ledger, _with_gap(rows, gap_seconds))
     cols = [
         F.col("transaction_id"),
         F.col("account_id"),
         F.col("high_risk_country"),
-        _rapid_flag(gap_seconds).alias("rapid_succession"),
+        F.col("gap").isNotNull().alias("rapid_succession"),
         F.col("round_amount"),
-        F.coalesce(F.col("_n_day") > F.lit(daily_limit), F.lit(False)).alias("high_frequency"),
-        F.coalesce(F.col("_new_payee"), F.lit(False)).alias("new_payee"),
+        (F.col("day_rows") > F.lit(daily_limit)).alias("high_frequency"),
+        F.col("new_payee"),
     ]
     if large_amount is not None:
         cols.append(F.col("large_amount"))
@@ -230,9 +196,8 @@ def large_amount(ledger: DataFrame, threshold: float = D.LARGE_AMOUNT) -> DataFr
 
 def rapid_succession(ledger: DataFrame, gap_seconds: int = D.RAPID_GAP_SECONDS) -> DataFrame:
     """Rows less than ``gap_seconds`` whole seconds after the account's previous row."""
-    rows = _keyed_rows(ledger, gap_seconds)
-    flagged = join_null_safe(rows, _bucket_stats(rows, gap_seconds), ["account_id", "_bucket"], "left")
-    return _single_rule(flagged, _rapid_flag(gap_seconds), D.RAPID_SUCCESSION)
+    rows = _with_gap(ledger.select("transaction_id", "account_id", "transaction_date"), gap_seconds)
+    return _single_rule(rows, F.col("gap").isNotNull(), D.RAPID_SUCCESSION)
 
 
 def payee_counts(ledger: DataFrame) -> DataFrame:
@@ -285,3 +250,64 @@ def high_frequency(ledger: DataFrame, daily_limit: int = D.DAILY_LIMIT) -> DataF
     return join_null_safe(days, busy, ["account_id", "day"], "left_semi").select(
         "transaction_id", F.lit(D.HIGH_FREQUENCY).alias("alert_type")
     )
+
+
+TUNED_SETTINGS = {
+    D.RAPID_SUCCESSION: (10, 30, 60, 300),
+    D.ROUND_AMOUNT: (100, 500, 1000, 5000),
+    D.HIGH_FREQUENCY: (5, 10, 20, 50),
+    D.LARGE_AMOUNT_LABEL: (5000, 10000, 20000, 50000),
+}
+
+
+def rule_tuning(ledger: DataFrame, settings: dict[str, Sequence[int]] = TUNED_SETTINGS) -> DataFrame:
+    """What each configurable rule flags at each setting: hits, accounts, and hits that no other rule has.
+
+    The other rules are those of ``generate_alerts`` at their defaults.  One gap to
+    the previous row serves every setting.  Hits are summed per account first, so
+    that accounts are counted without a distinct count for each setting.
+    """
+    longest = max([D.RAPID_GAP_SECONDS, *settings[D.RAPID_SUCCESSION]])
+    rows = ledger.select("transaction_id", "account_id", "transaction_date", "payee_id", "amount", high_risk_country_flag().alias("high_risk_country"))
+    rows = _with_counts(ledger, _with_gap(rows, longest))
+    flags = {
+        D.RAPID_SUCCESSION: lambda limit: F.coalesce(F.col("gap") < limit, F.lit(False)),
+        D.ROUND_AMOUNT: round_amount_flag,
+        D.HIGH_FREQUENCY: lambda limit: F.col("day_rows") > limit,
+        D.LARGE_AMOUNT_LABEL: large_amount_flag,
+    }
+    usual = {
+        D.HIGH_RISK_COUNTRY: F.col("high_risk_country"),
+        D.RAPID_SUCCESSION: flags[D.RAPID_SUCCESSION](D.RAPID_GAP_SECONDS),
+        D.ROUND_AMOUNT: round_amount_flag(),
+        D.HIGH_FREQUENCY: flags[D.HIGH_FREQUENCY](D.DAILY_LIMIT),
+        D.NEW_PAYEE: F.col("new_payee"),
+    }
+    tried = [(label, setting, f"_{i}_{k}") for i, (label, values) in enumerate(settings.items()) for k, setting in enumerate(values)]
+    sums = []
+    for label, setting, name in tried:
+        hit = flags[label](setting)
+        others = reduce(or_, (flag for other, flag in usual.items() if other != label))
+        sums += [F.count_if(hit).alias(f"hits{name}"), F.count_if(hit & ~others).alias(f"only{name}")]
+    totals = rows.groupBy("account_id").agg(*sums).agg(
+        *[
+            column
+            for _, _, name in tried
+            for column in (
+                F.coalesce(F.sum(f"hits{name}"), F.lit(0)).alias(f"hits{name}"),
+                F.count_if((F.col(f"hits{name}") > 0) & F.col("account_id").isNotNull()).alias(f"accounts{name}"),
+                F.coalesce(F.sum(f"only{name}"), F.lit(0)).alias(f"only{name}"),
+            )
+        ]
+    )
+    entries = [
+        F.struct(
+            F.lit(label).alias("alert_type"),
+            F.lit(setting).alias("setting"),
+            F.col(f"hits{name}").alias("hits"),
+            F.col(f"accounts{name}").alias("accounts"),
+            F.col(f"only{name}").alias("only_hits"),
+        )
+        for label, setting, name in tried
+    ]
+    return totals.select(F.inline(F.array(*entries)))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finsentry import defaults as D
+from finsentry.functions.gaps import with_previous_gap
 from finsentry.functions.sizing import broadcast_if_small
 from finsentry.operators.graph import address_components
 
@@ -63,34 +64,12 @@ def _watch_flags(transfers: DataFrame, watched: DataFrame) -> DataFrame:
 
 
 def _frequent_flags(transfers: DataFrame, gap_minutes: int = D.CRYPTO_GAP_MINUTES) -> DataFrame:
-    """Adds ``frequent``: under ``gap_minutes`` after the sender's previous transfer, at full precision.
-
-    Transfers are cut into (sender, bucket of ``gap``) groups.  Any transfer
-    after the first of its bucket is within the gap of its predecessor; the
-    first one compares with the latest time of the bucket before.  Two
-    aggregations and one join, so a very busy sender is never one task.
-    """
-    gap = gap_minutes * MICROS_PER_MINUTE
+    """Adds ``frequent``: under ``gap_minutes`` after the sender's previous transfer, at full precision."""
     eligible = F.col("from_address").isNotNull() & F.col("transaction_date").isNotNull()
-    keyed = transfers.withColumn("_us", F.when(eligible, F.unix_micros("transaction_date"))).withColumn(
-        "_bucket", F.floor(F.col("_us") / F.lit(gap)).cast("long")
-    )
-    buckets = (
-        keyed.filter(F.col("_us").isNotNull())
-        .groupBy("from_address", "_bucket")
-        .agg(F.min(F.struct("transaction_date", "transaction_id")).alias("_first"), F.max("_us").alias("_max_us"))
-    )
-    previous = buckets.select(
-        "from_address", (F.col("_bucket") + 1).alias("_bucket"), F.col("_max_us").alias("_prev_max_us")
-    )
-    stats = buckets.join(previous, ["from_address", "_bucket"], "left").select(
-        "from_address", "_bucket", "_first", "_prev_max_us"
-    )
-    joined = keyed.join(stats, ["from_address", "_bucket"], "left")
-    not_first = F.struct("transaction_date", "transaction_id") != F.col("_first")
-    close = F.col("_prev_max_us") > F.col("_us") - F.lit(gap)
-    frequent = F.when(F.col("_us").isNotNull(), F.coalesce(not_first | close, F.lit(False))).otherwise(False)
-    return joined.withColumn("frequent", frequent).drop("_us", "_bucket", "_first", "_prev_max_us")
+    time = F.when(eligible, F.unix_micros("transaction_date"))
+    order = ["transaction_date", "transaction_id"]
+    near = with_previous_gap(transfers, ["from_address"], time, order, gap_minutes * MICROS_PER_MINUTE)
+    return near.withColumn("frequent", F.col("gap").isNotNull()).drop("gap")
 
 
 def _complex_flags(transfers: DataFrame, components: DataFrame, size_limit: int) -> DataFrame:

@@ -52,9 +52,12 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file with a header line; types from ``schema``, or inferred only on request.
 
-    With ``multi_line``, quoted values may hold line breaks, and one task reads each whole file.
+    With ``multi_line``, quoted values may hold line breaks, and one task reads each whole file;
+    an export of many files is still read in parallel.
     """
     reader = spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"')
+    if multi_line:
+        reader = reader.option("lineSep", "\n")  # else the first break inside a value may be taken for the separator
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", infer).csv(path)

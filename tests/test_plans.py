@@ -20,11 +20,22 @@ def _formatted(df) -> str:
     return df._jdf.queryExecution().explainString(jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
 
 
+def _only_short_windows(plan: str) -> bool:
+    """Whether every window runs within a span of time, never over a whole account, sender or table."""
+    return all("_span" in line for line in plan.splitlines() if re.search(r"\bWindow\b", line))
+
+
+def _scans(plan: str) -> int:
+    return plan.split("Initial Plan")[0].count("FileScan")
+
+
 def test_bank_rules_plan(spark, sf001):
     df = bank.generate_alerts(spark, sf001)
     plan = _plan(df)
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert "Window" not in plan
+    assert _only_short_windows(plan)
+    assert _scans(plan) == 3 and "SortAggregate" not in plan
+    assert _scans(_plan(bank.rule_tuning(spark, sf001))) == 3
     for schema in re.findall(r"ReadSchema: struct<([^>]*)>", _formatted(df)):
         assert "transaction_type" not in schema and "processed" not in schema
 
@@ -37,7 +48,10 @@ def test_pending_filter_reaches_the_scan(spark, sf001):
 def test_crypto_plans_stay_in_the_jvm(spark, sf001):
     for df in (crypto.crypto_frequent(spark, sf001), crypto.crypto_watchlist(spark, sf001)):
         plan = _plan(df)
-        assert "Python" not in plan and "Window" not in plan
+        assert "Python" not in plan and _only_short_windows(plan)
+    for df in (crypto.crypto_frequent(spark, sf001), bank.rapid_succession(spark, sf001)):
+        plan = _plan(df)
+        assert _scans(plan) == 1 and "SortAggregate" not in plan and "Join" not in plan
     assert "Python" not in _plan(compliance.reportable_transactions(spark, sf001))
 
 
