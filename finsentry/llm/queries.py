@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from finsentry.llm.exact_dedup import deduplicate
 from finsentry.llm.jaccard_join import near_duplicate_components
@@ -20,6 +21,8 @@ from finsentry.llm.quality_model import score_quality
 from finsentry.llm.quality_rules import judge_documents
 from finsentry.llm.secrets import find_secrets
 from finsentry.llm.sentencepiece_codec import encode_and_restore
+from finsentry.llm.source_divergence import audit_sources
+from finsentry.llm.suffix_dedup import remove_repeats
 from finsentry.llm.web_archive import read_archive, write_archive
 from finsentry.session import fresh_dir
 
@@ -83,3 +86,20 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language."""
     return identify_language(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats 400 bytes or more of any text, with a digest of what remains."""
+    found = remove_repeats(_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def source_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of every source lies from the others of its language, and the terms that mark it out."""
+    return audit_sources(_table(spark, data_dir, "documents"))

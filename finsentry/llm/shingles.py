@@ -37,21 +37,18 @@ class _Powers:
                 setattr(cls, name, np.multiply.accumulate(steps))
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """One 64-bit hash per word, in text order."""
-    data = np.frombuffer(text.encode("utf-8", "surrogatepass").translate(_LOWER), dtype=np.uint8)
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Sums over the bytes before each place, from which ``span_hashes`` hashes any stretch of them."""
     n = len(data)
-    if n == 0:
-        return np.empty(0, dtype=np.uint64)
     _Powers.reach(n)
-    inside = np.zeros(n + 2, dtype=np.int8)
-    inside[1:-1] = ~_IS_SPACE[data]
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    if len(starts) == 0:
-        return np.empty(0, dtype=np.uint64)
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _Powers.up[:n], out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to its end; equal stretches have equal hashes wherever they stand."""
+    _Powers.reach(len(sums))
     hashed = (sums[ends] - sums[starts]) * _Powers.down[starts]
     hashed ^= hashed >> _HALF
     hashed *= _MIX
@@ -59,6 +56,18 @@ def word_hashes(text: str) -> np.ndarray:
     return hashed
 
 
+def word_hashes(text: str, lower: bool = True) -> np.ndarray:
+    """One 64-bit hash per word, in text order; without ``lower``, the case of A-Z counts."""
+    encoded = text.encode("utf-8", "surrogatepass")
+    data = np.frombuffer(encoded.translate(_LOWER) if lower else encoded, dtype=np.uint8)
+    if len(data) == 0:
+        return np.empty(0, dtype=np.uint64)
+    inside = np.zeros(len(data) + 2, dtype=np.int8)
+    inside[1:-1] = ~_IS_SPACE[data]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return span_hashes(prefix_sums(data), edges[::2], edges[1::2])
+
+
 def _factors(words: int) -> np.ndarray:
     """One odd factor for each place in a shingle."""
     return np.random.Generator(np.random.PCG64(words)).integers(1, 1 << 63, words, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
