@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_IDS = 1_000_000  # about 16 MB
+BROADCAST_LIST_BYTES = 64_000_000
 
 
 def rows_of(table: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
@@ -26,3 +27,14 @@ def rows_except(table: DataFrame, judged: DataFrame) -> DataFrame:
     """
     dropped = judged.groupBy("doc_id").agg(F.max("kept").alias("kept")).filter(~F.col("kept")).select("doc_id").checkpoint()
     return table.join(F.broadcast(dropped) if dropped.count() <= BROADCAST_IDS else dropped, "doc_id", "left_anti").select(*table.columns)
+
+
+def with_lists(table: DataFrame, lists: DataFrame, entry_bytes: int, how: str = "inner") -> DataFrame:
+    """``table`` joined by doc_id with ``lists``, a stored table of doc_id and one array whose entries take ``entry_bytes``.
+
+    Lists of at most BROADCAST_LIST_BYTES in all go to every task, so the table's wide
+    rows stay where they are; longer ones are joined by a shuffle.
+    """
+    rows, entries = lists.agg(F.count(F.lit(1)), F.sum(F.size(lists.columns[1]))).first()
+    small = 64 * rows + entry_bytes * (entries or 0) <= BROADCAST_LIST_BYTES
+    return table.join(F.broadcast(lists) if small else lists, "doc_id", how)

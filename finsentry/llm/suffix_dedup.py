@@ -5,8 +5,8 @@ bytes (400 by default) that occur twice.  As in induced sorting, a sample of suf
 is sorted, and the order of the others follows from it:
 
 1. Each stretch has an anchor, the least hashed place in its first part.  Equal
-   stretches have their anchors at the same distance, and one anchor serves about a
-   hundred neighbouring stretches.  Anchors whose next bytes occur nowhere else are
+   stretches have their anchors at the same distance, and one anchor serves a hundred
+   neighbouring stretches or more.  Anchors whose next bytes occur nowhere else are
    dropped after one count.  So are those whose whole surroundings occur again: all
    their stretches do.  What is left lies at the edges of passages.
 2. The suffixes at the remaining anchors are dealt out by their first bytes and put
@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finsentry.llm.lookup import with_lists
 from finsentry.llm.shingles import prefix_sums, span_hashes
 from finsentry.session import checkpoint_dir, fresh_dir
 
@@ -37,12 +38,13 @@ LENGTH = 400
 QUEUE_BYTES = 64_000_000  # what a queue holds before it moves to disk
 _CHUNK = 50_000  # suffixes sorted together at least, unless fewer are left
 _PLACE = np.uint64(0xFFFFFFFF)
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _TUPLE = np.dtype([("rank", np.int64), ("name", np.int64)])
 
 
 def _reach(length: int) -> int:
     """How many places from its start a stretch looks for its anchor."""
-    return max(1, length * 5 // 8)
+    return max(1, length * 4 // 5)
 
 
 def anchors(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
@@ -247,11 +249,11 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     docs.select("doc_id", "text").mapInArrow(locate, f"doc_id {id_type}, {where}, core long, around long").write.parquet(folder)
     table = spark.read.parquet(folder)
 
-    kinds = (
-        table.groupBy("core", "around")
-        .agg(F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in ("doc_id", "place", "first", "last")])
-        .checkpoint()
+    counted = table.groupBy("core", "around").agg(
+        F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in ("doc_id", "place", "first", "last")]
     )
+    counted.write.parquet(f"{folder}-counted")
+    kinds = spark.read.parquet(f"{folder}-counted")
     whole = table.join(kinds.filter("copies > 1").select("core", "around"), ["core", "around"], "left_semi").select("doc_id", "first", "last")
     # Surroundings that occur once may still share stretches with others behind the same bytes; one copy stands for all.
     open_cores = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("fewest")).filter("kinds > 1 AND fewest = 1")
@@ -259,6 +261,7 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         kinds.join(open_cores.select("core"), "core", "left_semi")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("core", "place", "first", "last")).alias("anchors"))
+        .checkpoint()
     )
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,7 +278,8 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     names=["core", "doc_id", "place", "first", "last", "before", "behind"],
                 )
 
-    suffixes = docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(surroundings, f"core long, doc_id {id_type}, {where}, before binary, behind binary")
+    suffixes = with_lists(docs.select("doc_id", "text"), wanted, entry_bytes=48)
+    suffixes = suffixes.mapInArrow(surroundings, f"core long, doc_id {id_type}, {where}, before binary, behind binary")
     suffixes = suffixes.repartition("core").sortWithinPartitions("core", "behind")
     edges = suffixes.mapInArrow(_induce_shard(length), f"doc_id {id_type}, first long, last long")
     return whole.unionByName(edges)
@@ -292,31 +296,35 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    span = "array<struct<start: long, end: long>>"
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            covered = [_joined(found, length).tolist() for found in batch.column(1)]
+            rows = [[{"start": a, "end": b} for a, b in spans] for spans in covered]
+            yield pa.record_batch([batch.column(0), pa.array(rows, _SPANS)], names=["doc_id", "spans"])
+
     stretches = repeated_stretches(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("stretches"))
+    removed = stretches.mapInArrow(join_up, f"doc_id {id_type}, spans {span}").checkpoint()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
             sizes, spans, kept = [], [], []
-            for text, found in zip(batch.column(1).to_pylist(), batch.column(2)):
-                data = _bytes_of(text)
-                removed = _joined(found, length)
-                edges = [0, *removed.ravel().tolist(), len(data)]
+            for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                data, found = _bytes_of(text), found or []
+                edges = [0, *(place for s in found for place in (s["start"], s["end"])), len(data)]
                 sizes.append(len(data))
-                spans.append([{"start": a, "end": b} for a, b in removed.tolist()])
+                spans.append(found)
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(spans, span_type), pa.array(kept, pa.binary())]
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(spans, _SPANS), pa.array(kept, pa.binary())]
             yield pa.record_batch(columns, names=["doc_id", "n_bytes", "spans", "kept"])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return docs.join(stretches, "doc_id", "left").mapInArrow(cut, schema)
+    return with_lists(docs, removed, entry_bytes=32, how="left").mapInArrow(cut, f"doc_id {id_type}, n_bytes long, spans {span}, kept binary")
 
 
 def _joined(found: pa.ListScalar, length: int) -> np.ndarray:
     """The runs of bytes that stretches cover, as rows of start and end."""
-    if not found.is_valid or len(found.values) == 0:
-        return np.empty((0, 2), dtype=np.int64)
     first, last = (found.values.field(k).to_numpy() for k in (0, 1))
     order = np.argsort(first, kind="stable")
     start, end = first[order], np.maximum.accumulate(last[order] + length)
