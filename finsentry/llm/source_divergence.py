@@ -25,6 +25,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,19 +51,25 @@ def _sorted_run(counts: dict[tuple[str, str], Counter], documents: dict[str, Cou
     """A block's postings as rows in order of language and term."""
     run = uuid.uuid4().hex
     for lang in sorted(documents):
-        groups = [(source, counts[key, source]) for key, source in sorted(counts) if key == lang]
-        terms = sorted(documents[lang])
+        postings: dict[bytes, list[tuple[str, int]]] = {term: [] for term in sorted(documents[lang])}
+        for (key, source), found in counts.items():
+            if key == lang:
+                for term, n in found.items():
+                    postings[term].append((source, n))
+        terms = list(postings)
         for at in range(0, len(terms), 50_000):
             part = terms[at : at + 50_000]
-            postings = [[(source, found[term]) for source, found in groups if term in found] for term in part]
+            lists = [postings[term] for term in part]
+            ends = pa.array(np.cumsum([0, *map(len, lists)]), pa.int32())
+            flat = [entry for entries in lists for entry in entries]
             yield pa.record_batch(
                 [
                     pa.array([run] * len(part)),
                     pa.array([lang] * len(part)),
                     pa.array(part, pa.binary()).cast(pa.string()),
                     pa.array([documents[lang][term] for term in part], pa.int64()),
-                    pa.array([[source for source, _ in p] for p in postings], pa.list_(pa.string())),
-                    pa.array([[n for _, n in p] for p in postings], pa.list_(pa.int64())),
+                    pa.ListArray.from_arrays(ends, pa.array([source for source, _ in flat], pa.string())),
+                    pa.ListArray.from_arrays(ends, pa.array([n for _, n in flat], pa.int64())),
                 ],
                 names=["run", "lang", "term", "documents", "sources", "counts"],
             )
@@ -85,24 +92,34 @@ def _index_blocks(block_entries: int):
     return index
 
 
+def _frequent(entries: pa.Table, min_documents: int) -> pa.Table:
+    """The entries of terms that enough documents have in all runs together."""
+    keyed = pa.table({"key": pc.binary_join_element_wise(entries["lang"], entries["term"], " "), "documents": entries["documents"]})
+    totals = keyed.group_by("key").aggregate([("documents", "sum")])
+    kept = totals.filter(pc.greater_equal(totals["documents_sum"], min_documents))["key"]
+    return entries.filter(pc.is_in(keyed["key"], value_set=kept.combine_chunks()))
+
+
 def _merge_runs(min_documents: int):
-    """Merge a shard's runs; a term that too few documents have goes no further."""
+    """Merge a shard's runs into one row per term, leaving out terms that too few documents have."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = list(batches)
+        if not shard:
+            return
+        entries = _frequent(pa.Table.from_batches(shard), min_documents)
         runs: dict[str, list[tuple]] = {}
-        for batch in batches:
-            for run, *entry in zip(*(column.to_pylist() for column in batch.columns)):
-                runs.setdefault(run, []).append(tuple(entry))
-        for entries in runs.values():
-            entries.sort(key=itemgetter(0, 1))  # they arrive in order; an exchange only does not promise it
+        for run, *entry in zip(*(entries[c].to_pylist() for c in ("run", "lang", "term", "sources", "counts"))):
+            runs.setdefault(run, []).append(tuple(entry))
+        for postings in runs.values():
+            postings.sort(key=itemgetter(0, 1))  # they arrive in order; an exchange only does not promise it
         rows = []
         for (lang, term), same in groupby(heapq.merge(*runs.values(), key=itemgetter(0, 1)), key=itemgetter(0, 1)):
-            total, documents = Counter(), 0
-            for _, _, n, sources, counts in same:
-                documents += n
-                total.update(dict(zip(sources, counts)))
-            if documents >= min_documents:
-                rows.append({"lang": lang, "term": term, "sources": list(total), "counts": list(total.values())})
+            total: dict[str, int] = {}
+            for _, _, sources, counts in same:
+                for source, n in zip(sources, counts):
+                    total[source] = total.get(source, 0) + n
+            rows.append({"lang": lang, "term": term, "sources": list(total), "counts": list(total.values())})
         kinds = pa.schema([("lang", pa.string()), ("term", pa.string()), ("sources", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
         yield pa.RecordBatch.from_pylist(rows, schema=kinds)
 
@@ -159,22 +176,38 @@ def _sums(lang: list, source: list, item: list, value: list) -> pa.RecordBatch:
 
 
 def _corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What terms that several sources use change in the sums of ``_unshared``, summed per task."""
-    totals: dict[tuple[str, str], Counter] = {}
+    """What terms that several sources use change in the sums of ``_unshared``, summed per batch.
+
+    Terms with the same number of users are handled together, pair by pair of users.
+    """
     for batch in batches:
-        for lang, users in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            p = np.array([u["share"] for u in users], dtype=np.int64)
-            z = np.array([u["absent"] for u in users], dtype=np.int64)
-            p_row, z_row = p[:, None], z[:, None]
-            change = _distance(p_row, p) - _distance(p_row, z) - _distance(z_row, p) + _distance(z_row, z)
-            names = [u["source"] for u in users]
-            for source, row in zip(names, change.tolist()):
-                total = totals.setdefault((lang, source), Counter())
-                for item, value in zip(names, row):
-                    total[item] += value
-    for (lang, source), total in totals.items():
-        total.pop(source)
-        yield _sums([lang] * len(total), [source] * len(total), list(total), list(total.values()))
+        users = batch.column(1)
+        flat = users.flatten()
+        sizes = pc.list_value_length(users).to_numpy()
+        langs = batch.column(0).take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
+        groups = pc.binary_join_element_wise(langs, flat.field("source"), "\0").dictionary_encode()
+        code, p, z = groups.indices.to_numpy().astype(np.int64), flat.field("share").to_numpy(), flat.field("absent").to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        keys, changes = [], []
+        for size in np.unique(sizes).tolist():
+            i, j = np.triu_indices(size, 1)
+            begin = starts[sizes == size]
+            step = max(1, 1_000_000 // len(i))
+            for at in range(0, len(begin), step):
+                rows = begin[at : at + step, None]
+                one, two = (rows + i).ravel(), (rows + j).ravel()
+                change = _distance(p[one], p[two]) - _distance(p[one], z[two]) - _distance(z[one], p[two]) + _distance(z[one], z[two])
+                key, place = np.unique(code[one] * len(groups.dictionary) + code[two], return_inverse=True)
+                total = np.zeros(len(key), dtype=np.int64)
+                np.add.at(total, place, change)
+                keys.append(key)
+                changes.append(total)
+        if keys:
+            names = [name.split("\0", 1) for name in groups.dictionary.to_pylist()]
+            one, two = (part.tolist() for part in np.divmod(np.concatenate(keys), len(names)))
+            lang, value = [names[k][0] for k in one], np.concatenate(changes)
+            yield _sums(lang, [names[k][1] for k in one], [names[k][1] for k in two], value)
+            yield _sums(lang, [names[k][1] for k in two], [names[k][1] for k in one], value)
 
 
 def audit_sources(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms: int = TOP_TERMS) -> DataFrame:
