@@ -76,10 +76,11 @@ class LiveLedger:
             return spark.createDataFrame([], self.schema)
         if self.retention is None:
             return spark.read.schema(self.schema).parquet(*paths)
-        rows = spark.read.schema(T.StructType([*self.schema.fields, T.StructField(_DAY, T.DateType())])).parquet(*paths)
+        with_day = T.StructType([*self.schema.fields, T.StructField(_DAY, T.DateType())])
+        rows = spark.read.option("basePath", self.live_dir).schema(with_day).parquet(*paths)
         if cutoff is not None:
             rows = rows.filter(F.col(_DAY).isNull() | (F.col(_DAY) >= F.lit(cutoff.date()))).filter(~older_than(cutoff))
-        return rows.drop(_DAY)
+        return rows.select(self.schema.names)
 
     def before(self, spark: SparkSession, key: str) -> DataFrame:
         """The rows that were live when the batch ``key`` arrived."""
