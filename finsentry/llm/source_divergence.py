@@ -93,11 +93,11 @@ def _index_blocks(block_entries: int):
 
 
 def _frequent(entries: pa.Table, min_documents: int) -> pa.Table:
-    """The entries of terms that enough documents have in all runs together."""
-    keyed = pa.table({"key": pc.binary_join_element_wise(entries["lang"], entries["term"], " "), "documents": entries["documents"]})
-    totals = keyed.group_by("key").aggregate([("documents", "sum")])
+    """The entries of terms that enough documents have in all runs together, with language and term as one key."""
+    key = pc.binary_join_element_wise(entries["lang"], entries["term"], " ")
+    totals = pa.table({"key": key, "documents": entries["documents"]}).group_by("key").aggregate([("documents", "sum")])
     kept = totals.filter(pc.greater_equal(totals["documents_sum"], min_documents))["key"]
-    return entries.filter(pc.is_in(keyed["key"], value_set=kept.combine_chunks()))
+    return entries.append_column("key", key).filter(pc.is_in(key, value_set=kept.combine_chunks()))
 
 
 def _merge_runs(min_documents: int):
@@ -109,19 +109,23 @@ def _merge_runs(min_documents: int):
             return
         entries = _frequent(pa.Table.from_batches(shard), min_documents)
         runs: dict[str, list[tuple]] = {}
-        for run, *entry in zip(*(entries[c].to_pylist() for c in ("run", "lang", "term", "sources", "counts"))):
-            runs.setdefault(run, []).append(tuple(entry))
+        # A run has a key once, so comparing entries never goes beyond key and run.
+        for entry in zip(*(entries[c].to_pylist() for c in ("key", "run", "sources", "counts"))):
+            runs.setdefault(entry[1], []).append(entry)
         for postings in runs.values():
-            postings.sort(key=itemgetter(0, 1))  # they arrive in order; an exchange only does not promise it
-        rows = []
-        for (lang, term), same in groupby(heapq.merge(*runs.values(), key=itemgetter(0, 1)), key=itemgetter(0, 1)):
+            postings.sort()  # they arrive in order; an exchange only does not promise it
+        keys, sources, counts = [], [], []
+        for key, same in groupby(heapq.merge(*runs.values()), key=itemgetter(0)):
             total: dict[str, int] = {}
-            for _, _, sources, counts in same:
-                for source, n in zip(sources, counts):
+            for _, _, names, found in same:
+                for source, n in zip(names, found):
                     total[source] = total.get(source, 0) + n
-            rows.append({"lang": lang, "term": term, "sources": list(total), "counts": list(total.values())})
-        kinds = pa.schema([("lang", pa.string()), ("term", pa.string()), ("sources", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
-        yield pa.RecordBatch.from_pylist(rows, schema=kinds)
+            keys.append(key.rsplit(" ", 1))  # a term has no space
+            sources.append(list(total))
+            counts.append(list(total.values()))
+        columns = [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.string())]
+        columns += [pa.array(sources, pa.list_(pa.string())), pa.array(counts, pa.list_(pa.int64()))]
+        yield pa.record_batch(columns, names=["lang", "term", "sources", "counts"])
 
     return merge
 
