@@ -25,6 +25,7 @@ from finsentry.session import checkpoint_dir
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_MARKER = "<|endoftext|>"  # has an id of its own, the one after all ranks
 _CACHED_WORDS = 400_000
 _TOKENS_PER_BUCKET = 16_000_000
 _ROW_TOKENS = 16  # what the other columns of a piece take, in tokens
@@ -47,9 +48,11 @@ class TokenBytes(dict):
         super().__init__()
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={_MARKER: len(ranks)})
 
     def _encode(self, text: str) -> bytes:
+        if _MARKER in text:
+            return np.array(self._encoding.encode(text, allowed_special={_MARKER}), dtype="<u4").tobytes()
         return np.array(self._encoding.encode_ordinary(text), dtype="<u4").tobytes()
 
     def __missing__(self, part: str) -> bytes:

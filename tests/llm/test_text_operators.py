@@ -148,6 +148,15 @@ def test_quality_rule_counts(docs, texts, empty):
     assert quality_rules.judge_documents(empty).count() == 0
 
 
+def test_token_ids_of_texts_that_hold_the_end_marker():
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    encoder = packing.TokenBytes(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    mark = "<|endoftext|>"
+    for text in (mark, f"a{mark}b", f"one {mark} two", f"one  {mark}  two\n", f"{mark}{mark} x", f"one {mark[:-1]} two", f" {mark}", f"a \n{mark} \n b"):
+        assert np.frombuffer(encoder.of(text), dtype="<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing(docs, texts, empty):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
