@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from finsentry.operators import clusters, crypto, graph, tracing
+from finsentry.operators import circles, clusters, crypto, graph, layering, tracing
+from finsentry.plans import cluster_updates
+from finsentry.session import fresh_dir
 from finsentry.sources.tables import read_table
 
 
@@ -96,3 +99,23 @@ def crypto_fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watched_funds_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracing.watched_funds_trace(_transfers(spark, data_dir), _watchlist(spark, data_dir))
+
+
+def circular_flow_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return circles.circular_flow_groups(_transfers(spark, data_dir))
+
+
+def layering_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layering.layering_chains(_transfers(spark, data_dir))
+
+
+def component_updates(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Clusters of the processed transfers, with the pending ones folded in by batches; those that grew or merged."""
+    table = f"{fresh_dir(spark, 'component_updates')}/clusters"
+    transfers = _transfers(spark, data_dir)
+    pending = F.col("processed") == F.lit(False)
+    cluster_updates.start_clusters(transfers.filter(F.coalesce("processed", F.lit(True))), table)
+    for k in range(batches):
+        mine = F.pmod(F.xxhash64("transaction_id"), F.lit(batches)) == k
+        cluster_updates.fold_in(transfers.filter(pending & mine), table)
+    return cluster_updates.changed_clusters(cluster_updates.read_clusters(spark, table))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finsentry.operators import ledger, sar
+from finsentry.operators import ledger, names, sar
 from finsentry.sources.tables import read_table
 
 
@@ -46,3 +46,7 @@ def sar_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def render_sar(spark: SparkSession, data_dir: str) -> DataFrame:
     return sar.render_sar(read_table(spark, data_dir, "alerts"), *_both(spark, data_dir))
+
+
+def subject_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return names.subject_links(read_table(spark, data_dir, "alerts"))

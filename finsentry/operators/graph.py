@@ -1,13 +1,6 @@
 """The address graph of crypto transfers and its connected components.
 
-Addresses are vertices and transfers with two non-NULL ends are undirected
-edges.  Components are found with the alternating large-star / small-star
-algorithm (Kiveris et al., "Connected Components in MapReduce and Beyond",
-SoCC 2014), which needs O(log n) rounds even on long chains, where label
-propagation would need one round per hop.  Every round is a few aggregations
-and equi-joins on a vertex, so a hub vertex is split by adaptive skew-join
-handling instead of landing in one task, and each round's edge set is
-checkpointed to the session's checkpoint folder to keep the plan short.
+Addresses are vertices and transfers with two non-NULL ends are undirected edges.
 """
 
 from __future__ import annotations
@@ -15,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finsentry.session import checkpoint_dir
+from finsentry.functions.components import connected_components
 
 
 def _with_ends(transfers: DataFrame) -> DataFrame:
@@ -51,68 +44,15 @@ def address_edges(transfers: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every neighbour larger than a vertex to the smallest member of the vertex's neighbourhood."""
-    both = edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")).unionByName(
-        edges.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
-    )
-    mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    # Duplicates are left for the small-star step's distinct; they change no minimum.
-    return both.filter(F.col("v") > F.col("u")).join(mins, "u").select(F.col("m").alias("lo"), F.col("v").alias("hi"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link every vertex and its smaller neighbours to the smallest of them."""
-    mins = edges.groupBy("hi").agg(F.min("lo").alias("m"))
-    joined = edges.join(mins, "hi")
-    neighbours = joined.filter(F.col("lo") != F.col("m")).select(F.col("m").alias("lo"), F.col("lo").alias("hi"))
-    centres = mins.select(F.col("m").alias("lo"), F.col("hi"))
-    return neighbours.unionByName(centres).distinct()
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every vertex is either a centre (only smaller end) or a leaf with one edge."""
-    roles = edges.select(F.col("lo").alias("x"), F.lit(1).alias("l"), F.lit(0).alias("h")).unionByName(
-        edges.select(F.col("hi").alias("x"), F.lit(0).alias("l"), F.lit(1).alias("h"))
-    )
-    bad = (
-        roles.groupBy("x")
-        .agg(F.sum("l").alias("l"), F.sum("h").alias("h"))
-        .filter((F.col("h") > 1) | ((F.col("h") >= 1) & (F.col("l") >= 1)))
-    )
-    return bad.isEmpty()
-
-
-def address_components(transfers: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Every vertex with its component (smallest address in it) and the component's size.
-
-    Raises when the rounds do not converge within ``max_rounds``.
-    """
-    spark = transfers.sparkSession
-    checkpoint_dir(spark)
+def address_components(transfers: DataFrame) -> DataFrame:
+    """Every vertex with its component (smallest address in it) and the component's size."""
     ends = _with_ends(transfers).select("from_address", "to_address")
     vertices = (
         ends.select(F.col("from_address").alias("address"))
         .unionByName(ends.select(F.col("to_address").alias("address")))
         .distinct()
     )
-    edges = (
-        ends.filter(F.col("from_address") != F.col("to_address"))
-        .select(
-            F.least("from_address", "to_address").alias("lo"),
-            F.greatest("from_address", "to_address").alias("hi"),
-        )
-        .distinct()
-        .checkpoint()
-    )
-    for round_no in range(max_rounds):
-        if round_no > 0 and _is_star_forest(edges):
-            break
-        edges = _small_star(_large_star(edges)).checkpoint()
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-    parents = edges.select(F.col("hi").alias("address"), F.col("lo").alias("component"))
+    parents = connected_components(ends).withColumnRenamed("vertex", "address")
     labelled = vertices.join(parents, "address", "left").select(
         "address", F.coalesce(F.col("component"), F.col("address")).alias("component")
     )
