@@ -14,7 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finsentry.operators import drift, features, metrics, model, scoring, selection
+from finsentry.operators import drift, features, metrics, model, reasons, scoring, selection
 from finsentry.plans import fraud
 from finsentry.session import _hadoop_path, work_dir
 from finsentry.sources.tables import read_table, table_path
@@ -154,6 +154,12 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_requests(fitted, read_table(spark, data_dir, "scoring_requests"))
 
 
+def prediction_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    target, fitted = trained_model(spark, data_dir)
+    forest = reasons.read_forest(spark, f"{target}/model", fitted)
+    return reasons.prediction_reasons(fitted, forest, read_table(spark, data_dir, "scoring_requests"))
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.feature_drift(_cards(spark, data_dir), read_table(spark, data_dir, "scoring_requests"))
 
