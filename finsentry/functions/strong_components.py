@@ -4,9 +4,9 @@ Each round finds for every vertex the lowest one that leads to it and the lowest
 that it leads to.  Where they are the same, they name the vertex's component.  Vertices
 that differ in either cannot share a component, so the edges between them go and the
 rest fall into independent groups (after Blelloch et al., "Parallelism in Randomized
-Incremental Algorithms", SPAA 2016).  A group of few edges is then finished by one task
-in memory; larger ones are split further.  Vertex numbers should be in random order,
-which keeps the number of rounds small.
+Incremental Algorithms", SPAA 2016).  Edges into dead ends lie on no cycle and are trimmed
+off first.  A group of few edges is finished by one task in memory; larger ones are split
+further.  Vertex numbers should be in random order, which keeps the number of rounds small.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finsentry.functions.rounds import store_round
 from finsentry.session import checkpoint_dir
 
 EDGES_PER_TASK = 100_000  # groups up to this size are held in memory by the task that finishes them
@@ -67,34 +68,52 @@ def _finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(part, columns=["vertex", "component"])
 
 
-def _lowest_source(edges: DataFrame) -> DataFrame:
-    """(vertex, low): the lowest vertex from which each one can be reached, itself included.
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """``edges`` without those into dead ends and those out of vertices that nothing leads to.
 
-    A round takes the lowest of the predecessors' values and of the value of the vertex's
-    own lowest one so far, which jumps ahead on long paths.
+    No cycle holds such an edge.  Removing some lays bare others, so this is repeated for
+    as long as a round removes at least a tenth.
     """
-    ends = edges.select(F.col("src").alias("vertex")).unionByName(edges.select(F.col("dst").alias("vertex")))
-    lows = ends.distinct().withColumn("low", F.col("vertex")).checkpoint()
-    total = None
+    before = edges.count()
     while True:
-        along = edges.join(lows.withColumnRenamed("vertex", "src"), "src").select(F.col("dst").alias("vertex"), "low")
-        ahead = lows.select(F.col("vertex").alias("of"), F.col("low").alias("vertex")).join(lows, "vertex")
-        lows = along.unionByName(ahead.select(F.col("of").alias("vertex"), "low")).groupBy("vertex").agg(F.min("low").alias("low")).checkpoint()
-        now = lows.agg(F.sum(F.col("low").cast("decimal(20,0)"))).first()[0]
-        if now == total:  # values only ever fall, so an equal sum means that none did
-            return lows
-        total = now
+        goes_on = edges.select(F.col("src").alias("dst")).distinct()
+        comes_in = edges.select(F.col("dst").alias("src")).distinct()
+        edges, (now,) = store_round(edges.join(goes_on, "dst", "left_semi").join(comes_in, "src", "left_semi"))
+        if now > 0.9 * before or now == 0:
+            return edges
+        before = now
+
+
+def _lowest_ends(edges: DataFrame) -> DataFrame:
+    """(vertex, low, back): the lowest vertices that lead to each one and that it leads to, itself included.
+
+    Both directions are searched side by side.  A round takes the lowest of the
+    predecessors' values and of the value of the vertex's own lowest one so far, which
+    jumps ahead on long paths.
+    """
+    forth = edges.select(F.lit(False).alias("turned"), "src", "dst")
+    arcs, _ = store_round(forth.unionByName(edges.select(F.lit(True).alias("turned"), F.col("dst").alias("src"), F.col("src").alias("dst"))))
+    ends = arcs.select("turned", F.col("src").alias("vertex")).unionByName(arcs.select("turned", F.col("dst").alias("vertex")))
+    total = F.sum(F.col("low").cast("decimal(20,0)"))
+    lows, (before,) = store_round(ends.distinct().withColumn("low", F.col("vertex")), total)
+    while True:
+        along = arcs.join(lows.withColumnRenamed("vertex", "src"), ["turned", "src"]).select("turned", F.col("dst").alias("vertex"), "low")
+        ahead = lows.select("turned", F.col("vertex").alias("of"), F.col("low").alias("vertex")).join(lows, ["turned", "vertex"])
+        lower = along.unionByName(ahead.select("turned", F.col("of").alias("vertex"), "low")).groupBy("turned", "vertex").agg(F.min("low").alias("low"))
+        lows, (now,) = store_round(lower, total)
+        if now == before:  # values only ever fall, so an equal sum means that none did
+            return lows.groupBy("vertex").agg(F.min(F.expr("IF(turned, NULL, low)")).alias("low"), F.min(F.expr("IF(turned, low, NULL)")).alias("back"))
+        before = now
 
 
 def _split(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The edges inside groups that are still open, and (vertex, component) of the vertices now known."""
-    backwards = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    both = _lowest_source(edges).join(_lowest_source(backwards).withColumnRenamed("low", "back"), "vertex").checkpoint()
+    both, _ = store_round(_lowest_ends(edges))
     still_open = both.filter("low != back")
     rest = edges.join(still_open.withColumnRenamed("vertex", "src"), "src").join(
         still_open.withColumnRenamed("vertex", "dst"), ["dst", "low", "back"]
     )
-    return rest.select("low", "back", "src", "dst").checkpoint(), both.filter("low = back").select("vertex", F.col("low").alias("component"))
+    return rest.select("low", "back", "src", "dst"), both.filter("low = back").select("vertex", F.col("low").alias("component"))
 
 
 def strong_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -105,11 +124,11 @@ def strong_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) ->
     """
     checkpoint_dir(edges.sparkSession)
     one = F.lit(0).cast("long")
-    rest = edges.filter("src != dst").select(one.alias("low"), one.alias("back"), "src", "dst").distinct().checkpoint()
+    rest = edges.filter("src != dst").select(one.alias("low"), one.alias("back"), "src", "dst").distinct()
     found = edges.sparkSession.createDataFrame([], "vertex long, component long")
-    while not rest.isEmpty():
+    while not (rest := _trimmed(rest)).isEmpty():
         sizes = rest.groupBy("low", "back").agg((F.count(F.lit(1)) <= edges_per_task).alias("small"))
-        grouped = rest.join(sizes, ["low", "back"]).checkpoint()
+        grouped, _ = store_round(rest.join(sizes, ["low", "back"]))
         small = grouped.filter("small").select("low", "back", "src", "dst")
         finished = small.repartition("low", "back").sortWithinPartitions("low", "back").mapInPandas(_finish, found.schema)
         found = found.unionByName(finished)

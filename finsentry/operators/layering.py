@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finsentry.functions.rounds import store_round
 from finsentry.functions.time import SECONDS_PER_DAY
 from finsentry.operators.tracing import real_transfers
 from finsentry.session import checkpoint_dir
@@ -59,13 +60,13 @@ def layering_chains(transfers: DataFrame) -> DataFrame:
     ended = None
     while not jumps.isEmpty():
         ahead = jumps.select(F.col("id").alias("next"), F.col("next").alias("beyond"), F.col("hops").alias("more"))
-        joined = jumps.join(ahead, "next", "left").checkpoint()
+        joined, _ = store_round(jumps.join(ahead, "next", "left"))
         done = joined.filter("beyond IS NULL").select("id", "next", "hops")
         if ended is not None:
             # Jumps that land on a finished transfer take over its end.
             tail = ended.select(F.col("id").alias("next"), F.col("next").alias("last"), F.col("hops").alias("rest"))
             done = done.join(tail, "next", "left").select("id", F.coalesce("last", "next").alias("next"), (F.col("hops") + F.coalesce("rest", F.lit(0))).alias("hops"))
-        ended = (done if ended is None else ended.unionByName(done)).checkpoint()
+        ended, _ = store_round(done if ended is None else ended.unionByName(done))
         jumps = joined.filter("beyond IS NOT NULL").select("id", F.col("beyond").alias("next"), (F.col("hops") + F.col("more")).alias("hops"))
     if ended is None:
         ended = jumps

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finsentry.functions.rounds import store_round
 from finsentry.session import checkpoint_dir
 
 _EARLIEST, _LATEST = -(1 << 62), 1 << 62  # before and after every timestamp in microseconds
@@ -51,12 +52,11 @@ def watched_funds_trace(transfers: DataFrame, watchlist: DataFrame) -> DataFrame
             reached = received
             continue
         before = reached.select("address", F.col("first").alias("until"))
-        passing = (
+        passing, _ = store_round(
             received.select("address", F.col("first").alias("since"))
             .join(before, "address", "left")
             .select("address", "since", F.coalesce("until", F.lit(_LATEST)).alias("until"))
             .filter(F.col("since") < F.col("until"))
-            .checkpoint()
         )
         reached = (
             reached.unionByName(received)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import tempfile
 
+from finsentry.functions.components import connected_components
+from finsentry.functions.strong_components import _lowest_ends
 from finsentry.jobs import ledger as ledger_jobs
 from finsentry.operators.circles import circular_flow_groups
 from finsentry.operators.graph import address_components
@@ -65,6 +67,19 @@ def test_large_groups_are_split_until_a_task_can_hold_them(spark):
     assert _found(circular_flow_groups(table, edges_per_task=15)) == _circles(rows)
 
 
+def _planned_bytes(df):
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def test_planned_sizes_do_not_multiply_over_rounds(spark):
+    path = spark.range(60).selectExpr("id AS src", "id + 1 AS dst")
+    assert _planned_bytes(connected_components(path)) < 1_000_000
+    ring = path.selectExpr("src", "dst % 60 AS dst")
+    lowest = _lowest_ends(ring)
+    assert _planned_bytes(lowest) < 1_000_000
+    assert {tuple(r) for r in lowest.collect()} == {(k, 0, 0) for k in range(60)}
+
+
 def test_circles_of_the_odd_tables(spark, odd):
     table = read_table(spark, odd, "crypto_transactions")
     rows = [tuple(r) for r in table.select("from_address", "to_address", "value_usd").collect()]
