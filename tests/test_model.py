@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from finsentry import defaults as D
 from finsentry.jobs import models as model_jobs
 from finsentry.operators import metrics, model, scoring
+from finsentry.operators.forest import read_trees
 from finsentry.plans import fraud
 from finsentry.sources.tables import read_table
 
@@ -57,6 +59,32 @@ def test_first_trees_average_their_own_votes(spark, sf001):
         assert smaller.predictProbability(v)[1] == pytest.approx(sum(votes) / 2)
 
 
+def test_shallow_forests_are_the_top_of_a_deep_one(spark, sf001, tmp_path):
+    noisy = F.when(F.col("row_id") % 3 == 0, 1 - F.col("Class")).otherwise(F.col("Class"))  # so that trees grow deep
+    rows = model.labelled(read_table(spark, sf001, "cards").withColumn("Class", noisy))
+    settings = {"num_trees": 9, "max_depth": 12}
+    deep = model.fit_forest(rows, settings)
+    deep.stages[-1].save(f"{tmp_path}/forest")
+    forest = read_trees(spark, f"{tmp_path}/forest")
+    vectors = deep.stages[1].transform(deep.stages[0].transform(rows)).select("label", "features").coalesce(1).cache()
+    sizes = [(9, 12), (4, 5), (9, 5), (9, 1)]
+    got = [r["scores"] for r in model.grown_scores(forest, vectors, sizes).collect()]
+    for i, (trees, depth) in enumerate(sizes):
+        fitted = model.first_trees(model.fit_forest(rows, {**settings, "max_depth": depth}).stages[-1], trees)
+        expected = [r["probability"][1] for r in fitted.transform(vectors).select("probability").collect()]
+        assert [scores[i] for scores in got] == pytest.approx(expected), (trees, depth)
+
+
+def test_search_fits_once_for_all_sizes(spark, sf001, monkeypatch):
+    fits = []
+    fit = RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, *given: fits.append(1) or fit(self, *given))
+    same = {"min_instances_per_node": 1, "feature_subset_strategy": "sqrt"}
+    cards = fraud.split_cards(read_table(spark, sf001, "cards")).filter("split = 'train'")
+    _, rows = model.tune_forest(model.labelled(cards), [{"num_trees": n, "max_depth": d, **same} for n, d in ((3, 2), (5, 1), (2, 4))])
+    assert len(rows) == 3 and len(fits) == D.N_FOLDS + 1  # one for each fold, and the last on all rows
+
+
 def test_importances_sum_to_one(spark, sf001):
     rows = model_jobs.train_random_forest(spark, sf001).collect()
     assert [r["feature"] for r in rows] == list(D.FRAUD_FEATURES)
