@@ -85,6 +85,16 @@ def test_search_fits_once_for_all_sizes(spark, sf001, monkeypatch):
     assert len(rows) == 3 and len(fits) == D.N_FOLDS + 1  # one for each fold, and the last on all rows
 
 
+def test_fits_keep_the_node_of_each_row():
+    _, forest = model.fraud_pipeline()
+    assert forest.getCacheNodeIds()  # else each level follows every row from the root again
+
+
+def test_fewer_fits_run_together_when_each_has_more_tasks():
+    assert [model.fits_at_once(12, tasks) for tasks in (1, 2, 6, 13)] == [12, 12, 4, 3]
+    assert model.fits_at_once(1, 1) == 1
+
+
 def test_importances_sum_to_one(spark, sf001):
     rows = model_jobs.train_random_forest(spark, sf001).collect()
     assert [r["feature"] for r in rows] == list(D.FRAUD_FEATURES)
