@@ -13,6 +13,7 @@ import tempfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -24,6 +25,7 @@ from finsentry.llm.language import identify_language, learn_dictionaries
 from finsentry.llm.packing import plan_slots
 from finsentry.llm.quality_model import score_quality
 from finsentry.llm.sentencepiece_codec import encode_and_restore
+from finsentry.llm.slices import in_slices
 
 SCHEMA = "doc_id long, text string, lang string, kept string, prefix string, n int"
 ODD = [None, "", " \n\t", "a", "a", "A b", "é 漢字 𐍈 naïve", "x" * 3000, "one two three four five six " * 60, "  two  spaces \n here "]
@@ -157,6 +159,19 @@ def test_token_ids_of_texts_that_hold_the_end_marker():
         assert np.frombuffer(encoder.of(text), dtype="<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_tasks_take_few_rows_at_a_time(spark):
+    rows = pa.record_batch([pa.array(range(1201))], names=["doc_id"])
+    short = list(in_slices([rows, rows.slice(0, 0), rows.slice(0, 3)]))
+    assert [len(b) for b in short] == [500, 500, 201, 3]
+    assert [k for b in short[:3] for k in b.column(0).to_pylist()] == list(range(1201))
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    many = spark.range(0, 1201, 1, 1).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    sizes = many.transform(packing.tokenize_pieces, ranks).select("doc_id").mapInArrow(
+        lambda batches: (pa.record_batch([pa.array([len(b)])], names=["n"]) for b in batches), "n long"
+    )
+    assert sum(r["n"] for r in sizes.collect()) == 1201
+
+
 def test_packing(docs, texts, empty):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
