@@ -172,6 +172,17 @@ def test_tasks_take_few_rows_at_a_time(spark):
     assert sum(r["n"] for r in sizes.collect()) == 1201
 
 
+def test_a_text_is_encoded_in_one_call(monkeypatch):
+    encoder = packing.TokenBytes(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    calls = []
+    for name in ("encode", "encode_ordinary", "encode_to_numpy"):
+        encode = getattr(encoder._encoding, name)
+        monkeypatch.setattr(encoder._encoding, name, lambda text, encode=encode, **given: calls.append(text) or encode(text, **given))
+    text = " ".join(f"word{k}" for k in range(100))
+    encoder.of(text)
+    assert calls == [text]
+
+
 def test_packing(docs, texts, empty):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
