@@ -26,6 +26,7 @@ from finsentry.llm.packing import plan_slots
 from finsentry.llm.quality_model import score_quality
 from finsentry.llm.sentencepiece_codec import encode_and_restore
 from finsentry.llm.slices import in_slices
+from finsentry.session import BATCH_BYTES, BATCH_KEY
 
 SCHEMA = "doc_id long, text string, lang string, kept string, prefix string, n int"
 ODD = [None, "", " \n\t", "a", "a", "A b", "é 漢字 𐍈 naïve", "x" * 3000, "one two three four five six " * 60, "  two  spaces \n here "]
@@ -183,6 +184,15 @@ def test_a_text_is_encoded_in_one_call(monkeypatch):
     assert calls == [text]
 
 
+def test_long_texts_reach_python_in_short_batches(spark):
+    spark.conf.unset(BATCH_KEY)
+    jaccard_join.near_duplicate_components(spark.sql("SELECT 1 AS doc_id, 'a b' AS text"))
+    long = spark.range(0, 20, 1, 1).selectExpr("repeat('x', 1000000) AS text")
+    sizes = long.mapInArrow(lambda batches: (pa.record_batch([pa.array([b.nbytes])], names=["n"]) for b in batches), "n long")
+    found = [r["n"] for r in sizes.collect()]
+    assert sum(found) > 20_000_000 and max(found) < BATCH_BYTES + 1_100_000
+
+
 def test_packing(docs, texts, empty):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
