@@ -24,7 +24,7 @@ from finsentry.llm.fuse_filter import build_filter, may_contain
 from finsentry.llm.language import identify_language, learn_dictionaries
 from finsentry.llm.packing import plan_slots
 from finsentry.llm.quality_model import score_quality
-from finsentry.llm.sentencepiece_codec import encode_and_restore
+from finsentry.llm.sentencepiece_codec import WordEncoder, encode_and_restore
 from finsentry.llm.slices import in_slices
 from finsentry.session import BATCH_BYTES, BATCH_KEY
 
@@ -310,6 +310,19 @@ def test_sentencepiece_equals_the_library(docs, texts, empty):
     assert encode_and_restore(empty, model).count() == 0
 
 
+def test_sentencepiece_tries_few_pieces_per_character():
+    looked_at = []
+
+    class Word(str):
+        def __getitem__(self, part):
+            looked_at.append(part)
+            return super().__getitem__(part)
+
+    words = {Word("▁" + word) for word in _prose(1, 400).split()} | {Word("▁incomprehensibilities"), Word("▁" + "0123456789abcdef" * 4)}
+    WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).learn(words)
+    assert len(looked_at) < 2 * sum(map(len, words))
+
+
 def test_language_samples_reach_past_a_common_opening(spark):
     texts = ["Licensed to everyone. " * 20 + "bonjour tout le monde " * 60 for _ in range(20)]
     assert b"bonjour" in learn_dictionaries(_table(spark, texts))["en"]
