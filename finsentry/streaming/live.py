@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from finsentry import defaults as D
 from finsentry.functions.time import as_utc, utc_date
 from finsentry.plans.retention import older_than
-from finsentry.sources.snapshots import batch_keys, batch_path, read_batches, write_batch
+from finsentry.sources.snapshots import COMPRESSION, batch_keys, batch_path, read_batches, write_batch
 
 _DAY = "live_day"
 
@@ -96,7 +96,7 @@ class LiveLedger:
         older: Column = older_than(cutoff)
         write_batch(self.before(spark, key).filter(older).unionByName(rows.filter(older)), self.archive_dir, key)
         staying = rows.filter(~older).withColumn(_DAY, utc_date(F.col("transaction_date"))).hint("rebalance", _DAY)
-        staying.write.mode("overwrite").partitionBy(_DAY).parquet(batch_path(self.live_dir, key))
+        staying.write.mode("overwrite").option("compression", COMPRESSION).partitionBy(_DAY).parquet(batch_path(self.live_dir, key))
 
     def live(self, spark: SparkSession) -> DataFrame:
         """The rows that are live now."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import tempfile
 
+from finsentry.functions import components
 from finsentry.functions.components import connected_components
 from finsentry.functions.strong_components import _lowest_ends
 from finsentry.jobs import ledger as ledger_jobs
@@ -159,3 +160,13 @@ def test_names_equal_a_comparison_of_all_pairs(spark, odd):
     assert sorted((r[0], r[2]) for r in found.collect()) == _matches(short)
     stored = [r[0] for r in read_table(spark, odd, "alerts").select("subject_name").distinct().collect()]
     assert sorted((r[0], r[2]) for r in ledger_jobs.subject_links(spark, odd).collect()) == _matches(stored)
+
+
+def test_rounds_over_text_vertices_carry_numbers(spark, monkeypatch):
+    carried = set()
+    step = components._large_star
+    monkeypatch.setattr(components, "_large_star", lambda edges: carried.update(t for _, t in edges.dtypes) or step(edges))
+    edges = spark.createDataFrame([("b", "é"), ("é", "B"), ("c", "d"), ("d", "c"), ("e", "e"), (None, "f"), ("10", "9")], "a string, b string")
+    found = connected_components(edges)
+    assert {tuple(r) for r in found.collect()} == {("b", "B"), ("é", "B"), ("d", "c"), ("9", "10")}
+    assert carried == {"bigint"}
